@@ -5,7 +5,6 @@ by value and executors need not import this package.  Scalar functions use Arrow
 batches; built-in expressions remain the faster choice where one exists.
 """
 
-from __future__ import annotations
 
 from pyspark.sql import functions as F
 

@@ -225,11 +225,11 @@ WITH p AS (SELECT product, CAST(substr(sold_at, 1, 10) AS DATE) AS d FROM purcha
            WHERE regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
              AND try_strptime(sold_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
 SELECT product FROM p WHERE d BETWEEN DATE '2024-03-01' AND DATE '2024-03-07'
-{op}
+__OP__
 SELECT product FROM p WHERE d BETWEEN DATE '2024-03-25' AND DATE '2024-03-31'
 """
-PURCHASE_PRODUCT_OVERLAP_SQL = _WEEK_SQL.format(op="INTERSECT")
-PURCHASE_PRODUCT_DROPPED_SQL = _WEEK_SQL.format(op="EXCEPT")
+PURCHASE_PRODUCT_OVERLAP_SQL = _WEEK_SQL.replace("__OP__", "INTERSECT")
+PURCHASE_PRODUCT_DROPPED_SQL = _WEEK_SQL.replace("__OP__", "EXCEPT")
 
 
 def purchase_amount_histogram(spark: SparkSession, folder: str, low: int = 0, high: int = 60) -> DataFrame:

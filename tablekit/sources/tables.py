@@ -41,7 +41,11 @@ _COMMITS = "_commits"
 
 def _commit_log(spark: SparkSession, table: str) -> DataFrame | None:
     try:
-        return spark.read.schema("batch long, version string").json(f"{table}/{_COMMITS}")
+        return (
+            spark.read.schema("batch long, version string")
+            .option("recursiveFileLookup", "true")
+            .json(f"{table}/{_COMMITS}")
+        )
     except Exception as exc:  # a table with no commit yet has no log folder
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -78,7 +82,7 @@ def write_versioned(df: DataFrame, table: str, batch: int) -> bool:
     version = f"{table}/v{batch:010d}-{uuid.uuid4().hex}"
     df.write.parquet(version)
     spark.createDataFrame([(batch, version)], "batch long, version string").coalesce(1).write.json(
-        f"{table}/{_COMMITS}/batch={batch:010d}-{uuid.uuid4().hex}"
+        f"{table}/{_COMMITS}/c{batch:010d}-{uuid.uuid4().hex}"
     )
     return True
 
