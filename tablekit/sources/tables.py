@@ -95,3 +95,21 @@ def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -
             raise FileNotFoundError(f"no committed version in {table}")
         return spark.createDataFrame([], schema)
     return spark.read.parquet(version)
+
+
+def append_committed(df: DataFrame, table: str, batch: int) -> bool:
+    """Append ``df`` to an append-only ``table`` as the rows of ``batch``, once.
+
+    Returns False and writes nothing when the batch is already committed, so a
+    re-executed stream batch cannot write its rows twice.
+    """
+    return write_versioned(df, table, batch)
+
+
+def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Union of every committed batch of an append-only table."""
+    log = _commit_log(spark, table)
+    folders = [] if log is None else [r.version for r in log.select("version").distinct().collect()]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
