@@ -9,6 +9,7 @@ twice as an exact copy, so jobs that count purchases first keep one row per
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,45 +134,55 @@ REPORT_SCHEMA = "sale_date date, store string, purchases bigint, units bigint, r
 
 
 def merge_batch(
-    spark: SparkSession, batch_rows: DataFrame, report: str, batch: int
+    spark: SparkSession,
+    batch_rows: DataFrame,
+    report: str,
+    batch: int,
+    committed: set[int] | None = None,
 ) -> bool:
     """Upsert one batch of arrived purchases into the daily report table.
 
     Purchases already counted in an earlier batch (a late redelivery) are removed
-    by an anti join against the ledger of counted ids.  New (sale_date, store)
-    rows are inserted and changed ones replaced; a batch id already committed is
-    skipped, so rerunning a batch leaves the table unchanged.
+    by an anti join against the ledger of counted purchases, and the batch's own
+    counted purchases are appended to that ledger.  New (sale_date, store) rows are
+    inserted and changed ones replaced.  A batch id already committed is skipped,
+    so rerunning a batch leaves the table unchanged; ledger rows of a batch that
+    never committed are ignored.  ``committed`` may pass the known committed ids.
     """
     from tablekit.sources.tables import committed_batches
 
-    if batch in committed_batches(spark, report):
+    done = committed_batches(spark, report) if committed is None else committed
+    if batch in done:
         return False
-    ledger_path = f"{report}/_ids"
-    try:
-        seen = spark.read.parquet(ledger_path)
-        done = committed_batches(spark, report)
-        seen = seen.where(F.col("batch").isin(list(done)))
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        seen = spark.createDataFrame([], "purchase_id bigint, batch long")
+    ledger_path = f"{report}/_ledger"
+    cols = ["purchase_id", "sold_at", "store", "amount", "price"]
     fresh = once_per_purchase(
-        batch_rows.where(strict_utc_timestamp(F.col("sold_at")).isNotNull())
-    ).join(seen.select("purchase_id"), "purchase_id", "left_anti")
-    fresh = fresh.checkpoint(eager=True)
-    delta = daily_store_totals(fresh)
+        batch_rows.select(*cols).where(strict_utc_timestamp(F.col("sold_at")).isNotNull())
+    )
+    if done:
+        seen = spark.read.parquet(ledger_path).where(F.col("batch").isin(sorted(done)))
+        fresh = fresh.join(seen.select("purchase_id"), "purchase_id", "left_anti")
+    attempt = uuid.uuid4().hex
+    fresh.select(*cols, F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")).write.mode(
+        "append"
+    ).parquet(ledger_path)
+    counted = spark.read.parquet(ledger_path).where(
+        (F.col("batch") == batch) & (F.col("attempt") == attempt)
+    )
+    delta = daily_store_totals(counted)
     current = read_versioned(spark, report, REPORT_SCHEMA)
     keys = ["sale_date", "store"]
-    d = delta.select(*[F.col(k).alias(f"d_{k}") for k in keys], *[F.col(c).alias(f"d_{c}") for c in ("purchases", "units", "revenue")])
-    joined = current.join(
-        d, [current[k].eqNullSafe(d[f"d_{k}"]) for k in keys], "full_outer"
-    )
+    measures = ("purchases", "units", "revenue")
+    d = delta.select(*[F.col(c).alias(f"d_{c}") for c in keys + list(measures)])
+    joined = current.join(d, [current[k].eqNullSafe(d[f"d_{k}"]) for k in keys], "full_outer")
     merged = joined.select(
         *[F.coalesce(F.col(k), F.col(f"d_{k}")).alias(k) for k in keys],
-        *[_add_nullable(F.col(c), F.col(f"d_{c}")).alias(c) for c in ("purchases", "units", "revenue")],
+        *[_add_nullable(F.col(c), F.col(f"d_{c}")).alias(c) for c in measures],
     )
-    fresh.select("purchase_id", F.lit(batch).cast("long").alias("batch")).write.mode("append").parquet(ledger_path)
-    return write_versioned(merged, report, batch)
+    ok = write_versioned(merged, report, batch, check=False)
+    if ok:
+        done.add(batch)
+    return ok
 
 
 def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str) -> DataFrame:
@@ -180,11 +191,14 @@ def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str)
     Batch ids are the arrival dates as ``yyyymmdd``.  The list of days is small
     (one value per day) and is the only thing brought to the driver.
     """
+    from tablekit.sources.tables import committed_batches
+
     day = F.to_date(F.col("received_at"))
     days = sorted(r[0] for r in purchases.select(day.alias("d")).distinct().collect())
+    done = committed_batches(spark, report)
     for d in days:
         batch = d.year * 10000 + d.month * 100 + d.day
-        merge_batch(spark, purchases.where(day == F.lit(d)), report, batch)
+        merge_batch(spark, purchases.where(day == F.lit(d)), report, batch, done)
     return read_versioned(spark, report, REPORT_SCHEMA)
 
 

@@ -69,15 +69,16 @@ def current_version(spark: SparkSession, table: str) -> str | None:
     return None if row is None else row.version
 
 
-def write_versioned(df: DataFrame, table: str, batch: int) -> bool:
+def write_versioned(df: DataFrame, table: str, batch: int, check: bool = True) -> bool:
     """Write ``df`` as the version of ``table`` produced by ``batch``.
 
-    Returns False and writes nothing when that batch is already committed.  The
+    Returns False and writes nothing when that batch is already committed
+    (``check=False`` skips the lookup when the caller has just made it).  The
     commit record is written only after the data, so a stop midway leaves the
     previous version current.
     """
     spark = df.sparkSession
-    if batch in committed_batches(spark, table):
+    if check and batch in committed_batches(spark, table):
         return False
     version = f"{table}/v{batch:010d}-{uuid.uuid4().hex}"
     df.write.parquet(version)
