@@ -84,6 +84,8 @@ def logistic_weights(
     numeric: Sequence[str],
     categorical: Sequence[str],
     l2: float,
+    tol: float = 1e-9,
+    max_iter: int = 1000,
 ) -> DataFrame:
     """Fit L2-regularised logistic regression; return one row per feature weight.
 
@@ -100,10 +102,13 @@ def logistic_weights(
         *[F.avg(c).alias(f"m_{c}") for c in numeric],
         *[F.stddev_pop(c).alias(f"s_{c}") for c in numeric],
     ).first()
-    levels = {
-        c: sorted(r[0] for r in rows.select(c).distinct().collect() if r[0] is not None)
-        for c in categorical
-    }
+    pairs = rows.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in categorical])).alias("p")
+    ).select("p.f", "p.v").where(F.col("v").isNotNull()).distinct()
+    levels: dict[str, list[str]] = {c: [] for c in categorical}
+    for r in pairs.collect():
+        levels[r.f].append(r.v)
+    levels = {c: sorted(v) for c, v in levels.items()}
     feats, names = [], []
     for c in numeric:
         sd = moments[f"s_{c}"] or 1.0
@@ -123,8 +128,8 @@ def logistic_weights(
         elasticNetParam=0.0,
         standardization=False,
         fitIntercept=True,
-        maxIter=1000,
-        tol=1e-12,
+        maxIter=max_iter,
+        tol=tol,
     ).fit(assembled)
     weights = [("intercept", float(fit.intercept))] + [
         (n, float(w)) for n, w in zip(names, fit.coefficients.toArray())

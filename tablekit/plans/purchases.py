@@ -27,8 +27,14 @@ def _purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def once_per_purchase(df: DataFrame) -> DataFrame:
-    """One row per ``purchase_id``; redelivered copies are identical, so any one is kept."""
-    return df.dropDuplicates(["purchase_id"])
+    """One row per ``purchase_id``; redelivered copies are identical, so any one is kept.
+
+    Because a copy equals its original in every column, removing whole-row
+    duplicates of the projected columns keeps exactly one row per purchase.  That
+    runs as a hash aggregate with map-side combining, where a keyed
+    ``dropDuplicates`` would need a sort to carry text columns.
+    """
+    return df.distinct()
 
 
 def sale_ntz(c: Column) -> Column:
@@ -144,9 +150,10 @@ def merge_batch(
 
     Purchases already counted in an earlier batch (a late redelivery) are removed
     by an anti join against the ledger of counted purchases, and the batch's own
-    counted purchases are appended to that ledger.  New (sale_date, store) rows are
-    inserted and changed ones replaced.  A batch id already committed is skipped,
-    so rerunning a batch leaves the table unchanged; ledger rows of a batch that
+    counted purchases are appended to that ledger, partitioned by batch so that
+    only committed batches are read.  New (sale_date, store) rows are inserted
+    and changed ones replaced.  A batch id already committed is skipped, so
+    rerunning a batch leaves the table unchanged; ledger rows of a batch that
     never committed are ignored.  ``committed`` may pass the known committed ids.
     """
     from tablekit.sources.tables import committed_batches
@@ -163,9 +170,9 @@ def merge_batch(
         seen = spark.read.parquet(ledger_path).where(F.col("batch").isin(sorted(done)))
         fresh = fresh.join(seen.select("purchase_id"), "purchase_id", "left_anti")
     attempt = uuid.uuid4().hex
-    fresh.select(*cols, F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")).write.mode(
+    fresh.select(*cols, F.lit(attempt).alias("attempt"), F.lit(batch).cast("long").alias("batch")).write.mode(
         "append"
-    ).parquet(ledger_path)
+    ).partitionBy("batch").parquet(ledger_path)
     counted = spark.read.parquet(ledger_path).where(
         (F.col("batch") == batch) & (F.col("attempt") == attempt)
     )
@@ -188,8 +195,10 @@ def merge_batch(
 def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str) -> DataFrame:
     """Apply purchases to the report in batches by UTC date of ``received_at``.
 
-    Batch ids are the arrival dates as ``yyyymmdd``.  The list of days is small
-    (one value per day) and is the only thing brought to the driver.
+    Batch ids are the arrival dates as ``yyyymmdd``.  Each batch selects its rows
+    with a range on ``received_at``, which the Parquet scan can use to skip row
+    groups of other days.  The list of days is small (one value per day) and is
+    the only thing brought to the driver.
     """
     from tablekit.sources.tables import committed_batches
 
@@ -198,7 +207,11 @@ def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str)
     done = committed_batches(spark, report)
     for d in days:
         batch = d.year * 10000 + d.month * 100 + d.day
-        merge_batch(spark, purchases.where(day == F.lit(d)), report, batch, done)
+        start = dt.datetime(d.year, d.month, d.day)
+        arrived = (F.col("received_at") >= F.lit(start).cast("timestamp_ntz")) & (
+            F.col("received_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
+        )
+        merge_batch(spark, purchases.where(arrived), report, batch, done)
     return read_versioned(spark, report, REPORT_SCHEMA)
 
 
@@ -369,8 +382,11 @@ WHERE regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[
 
 
 def purchase_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per purchase id, all columns unchanged."""
-    return once_per_purchase(_purchases(spark, folder))
+    """One row per purchase id, all columns unchanged.
+
+    Keyed on the id alone, so it also holds for inputs whose copies differ.
+    """
+    return _purchases(spark, folder).dropDuplicates(["purchase_id"])
 
 
 PURCHASE_DEDUP_SQL = "SELECT DISTINCT * FROM purchases"

@@ -1,91 +1,113 @@
 """Parquet sinks: versioned tables with snapshot replacement and idempotent commits.
 
-Versioned tables never delete anything: each write lands in a new version folder, and a small commit
-record written afterwards makes it current.  A writer that stops midway leaves an
-uncommitted folder that readers ignore, and a commit for an already-applied batch id
-is refused, so rerunning a batch cannot change the table.
+Versioned tables never delete anything.  Each write lands in a new version folder,
+and a small commit marker written afterwards, named by batch id, makes it current.
+A writer that stops midway leaves an uncommitted folder that readers ignore.  A
+marker is created only if absent, so a batch id that is already committed is
+refused, and rerunning a batch cannot change the table.
+
+Markers are plain files written through Hadoop's FileSystem API, the same layer
+Spark's own writers use, so they work on any storage Spark can reach and cost no
+Spark job.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+_COMMITS = "_commits"
+_PREFIX = "c"
 
-def write_snapshot(df: DataFrame, table: str, files: int | None = 1) -> str:
-    """Replace the content of versioned ``table`` with ``df``; return the new version folder.
-
-    Nothing is deleted: the rows land in a new version folder and a commit record
-    makes it current, so readers see exactly one copy, and a stop midway leaves
-    the previous content current.  ``files`` sets the data file count (one by
-    default); the repartition keeps upstream work parallel.  ``None`` leaves the
-    partitioning alone.
-    """
-    import time
 
-    out = df if files is None else df.repartition(files)
-    batch = time.time_ns() // 1000
-    write_versioned(out, table, batch)
-    return current_version(df.sparkSession, table)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Parquet file in ``folder``."""
-    return spark.read.parquet(folder)
+def _markers(spark: SparkSession, table: str) -> dict[int, str]:
+    """Committed batch id -> marker path (a listing of one small folder)."""
+    fs, folder = _fs(spark, f"{table}/{_COMMITS}")
+    if not fs.exists(folder):
+        return {}
+    out = {}
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
+            out[int(name[len(_PREFIX):])] = status.getPath().toString()
+    return out
 
 
-_COMMITS = "_commits"
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
-def _commit_log(spark: SparkSession, table: str) -> DataFrame | None:
+def _create_marker(spark: SparkSession, table: str, batch: int, version: str) -> bool:
+    """Create the marker of ``batch`` pointing at ``version``; False if it exists."""
+    fs, p = _fs(spark, f"{table}/{_COMMITS}/{_PREFIX}{batch:020d}")
     try:
-        return (
-            spark.read.schema("batch long, version string")
-            .option("recursiveFileLookup", "true")
-            .json(f"{table}/{_COMMITS}")
-        )
-    except Exception as exc:  # a table with no commit yet has no log folder
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
+        out = fs.create(p, False)
+    except Exception as exc:
+        if "FileAlreadyExists" in str(exc) or "already exists" in str(exc):
+            return False
         raise
+    try:
+        out.write(bytearray(version.encode("utf-8")))
+    finally:
+        out.close()
+    return True
 
 
 def committed_batches(spark: SparkSession, table: str) -> set[int]:
     """Batch ids already committed to a versioned table (a small set)."""
-    log = _commit_log(spark, table)
-    if log is None:
-        return set()
-    return {r.batch for r in log.select("batch").distinct().collect()}
+    return set(_markers(spark, table))
 
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the latest committed version, or None for an empty table."""
-    log = _commit_log(spark, table)
-    if log is None:
+    markers = _markers(spark, table)
+    if not markers:
         return None
-    row = log.orderBy(F.desc("batch")).select("version").first()
-    return None if row is None else row.version
+    return _read_text(spark, markers[max(markers)])
 
 
 def write_versioned(df: DataFrame, table: str, batch: int, check: bool = True) -> bool:
     """Write ``df`` as the version of ``table`` produced by ``batch``.
 
-    Returns False and writes nothing when that batch is already committed
-    (``check=False`` skips the lookup when the caller has just made it).  The
-    commit record is written only after the data, so a stop midway leaves the
-    previous version current.
+    Returns False when that batch is already committed (``check=False`` skips the
+    up-front lookup when the caller has just made it; the marker is still created
+    only if absent).  The marker is written only after the data, so a stop midway
+    leaves the previous version current.
     """
     spark = df.sparkSession
     if check and batch in committed_batches(spark, table):
         return False
-    version = f"{table}/v{batch:010d}-{uuid.uuid4().hex}"
+    version = f"{table}/v{batch:020d}-{uuid.uuid4().hex}"
     df.write.parquet(version)
-    spark.createDataFrame([(batch, version)], "batch long, version string").coalesce(1).write.json(
-        f"{table}/{_COMMITS}/c{batch:010d}-{uuid.uuid4().hex}"
-    )
-    return True
+    return _create_marker(spark, table, batch, version)
+
+
+def write_snapshot(df: DataFrame, table: str, files: int | None = 1) -> str:
+    """Replace the content of versioned ``table`` with ``df``; return the new version folder.
+
+    Nothing is deleted: the rows land in a new version folder and a commit marker
+    makes it current, so readers see exactly one copy, and a stop midway leaves
+    the previous content current.  ``files`` sets the data file count (one by
+    default); the repartition keeps upstream work parallel.  ``None`` leaves the
+    partitioning alone.
+    """
+    out = df if files is None else df.repartition(files)
+    write_versioned(out, table, time.time_ns() // 1000)
+    return current_version(df.sparkSession, table)
 
 
 def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -98,19 +120,23 @@ def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -
     return spark.read.parquet(version)
 
 
-def append_committed(df: DataFrame, table: str, batch: int) -> bool:
+def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every Parquet file in ``folder``."""
+    return spark.read.parquet(folder)
+
+
+def append_committed(df: DataFrame, table: str, batch: int, check: bool = True) -> bool:
     """Append ``df`` to an append-only ``table`` as the rows of ``batch``, once.
 
     Returns False and writes nothing when the batch is already committed, so a
     re-executed stream batch cannot write its rows twice.
     """
-    return write_versioned(df, table, batch)
+    return write_versioned(df, table, batch, check)
 
 
 def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """Union of every committed batch of an append-only table."""
-    log = _commit_log(spark, table)
-    folders = [] if log is None else [r.version for r in log.select("version").distinct().collect()]
+    folders = [_read_text(spark, m) for m in _markers(spark, table).values()]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
