@@ -132,3 +132,35 @@ __all__ = [
     "bank_line_count",
     "bank_subscription_model",
 ]
+
+
+def bank_subscription_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per contact month: customers, subscriptions (y = yes) and the subscription rate.
+
+    Reads lines with all seventeen fields readable, like the subscription model.
+    """
+    rows, _ = quoted_export(_lines(spark, folder), keep=tuple(BANK_FIELDS), require_all=True)
+    return rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("y") == "yes").cast("bigint").alias("subscribed"),
+        F.avg((F.col("y") == "yes").cast("double")).alias("rate"),
+    )
+
+
+BANK_SUBSCRIPTION_BY_MONTH_SQL = """
+WITH s AS (SELECT CASE WHEN value = '' THEN [''] WHEN rtrim(value, ';') = '' THEN []::VARCHAR[]
+                       ELSE string_split(rtrim(value, ';'), ';') END AS p FROM bank_lines),
+     ok AS (SELECT p FROM s WHERE len(p) >= 17 AND coalesce(p[2], '') <> '"job"'
+              AND regexp_full_match(p[1], '[+-]?[0-9]+') AND regexp_full_match(p[6], '[+-]?[0-9]+')
+              AND regexp_full_match(p[10], '[+-]?[0-9]+') AND regexp_full_match(p[12], '[+-]?[0-9]+')
+              AND regexp_full_match(p[13], '[+-]?[0-9]+') AND regexp_full_match(p[14], '[+-]?[0-9]+')
+              AND regexp_full_match(p[15], '[+-]?[0-9]+')
+              AND TRY_CAST(p[1] AS INTEGER) IS NOT NULL AND TRY_CAST(p[6] AS INTEGER) IS NOT NULL
+              AND TRY_CAST(p[10] AS INTEGER) IS NOT NULL AND TRY_CAST(p[12] AS INTEGER) IS NOT NULL
+              AND TRY_CAST(p[13] AS INTEGER) IS NOT NULL AND TRY_CAST(p[14] AS INTEGER) IS NOT NULL
+              AND TRY_CAST(p[15] AS INTEGER) IS NOT NULL)
+SELECT replace(p[11], '"', '') AS month, count(*) AS customers,
+       count(*) FILTER (WHERE replace(p[17], '"', '') = 'yes') AS subscribed,
+       avg(CASE WHEN replace(p[17], '"', '') = 'yes' THEN 1.0 ELSE 0.0 END)::DOUBLE AS rate
+FROM ok GROUP BY 1
+"""

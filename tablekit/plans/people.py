@@ -382,3 +382,13 @@ def person_rdd_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 PERSON_RDD_ROUNDTRIP_SQL = "SELECT * FROM persons"
 
+
+
+def person_job_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """People per job code after the lookup join; unknown or missing jobs count under NULL."""
+    return person_job_lookup(spark, folder).groupBy("code").agg(F.count(F.lit(1)).alias("persons"))
+
+
+PERSON_JOB_CODE_COUNTS_SQL = (
+    "SELECT c.code, count(*) AS persons FROM persons p LEFT JOIN job_codes c ON p.job = c.job GROUP BY c.code"
+)

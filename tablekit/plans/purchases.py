@@ -424,3 +424,28 @@ def purchase_amount_rank(spark: SparkSession, folder: str) -> DataFrame:
 PURCHASE_AMOUNT_RANK_SQL = """
 SELECT purchase_id, amount, (rank() OVER (ORDER BY amount ASC NULLS FIRST))::INTEGER AS rank FROM purchases
 """
+
+
+def purchase_store_day_top(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` stores with the highest revenue on each sale date, ties by store name.
+
+    Built on the daily store report; the per-date limit is applied before the
+    shuffle, so a busy date sends at most ``k`` rows per map task.
+    """
+    from tablekit.operators.ranking import top_k_per_group
+
+    report = daily_store_totals(
+        _readable_once(spark, folder, ["purchase_id", "sold_at", "store", "amount", "price"])
+    )
+    top = top_k_per_group(
+        report, ["sale_date"], [F.desc_nulls_last("revenue"), F.asc_nulls_first("store")], k
+    )
+    return top.select("sale_date", F.col("rank").cast("int").alias("rank"), "store", "revenue")
+
+
+PURCHASE_STORE_DAY_TOP_SQL = (
+    "WITH r AS (" + PURCHASE_DAILY_STORE_TOTALS_SQL + "), "
+    "n AS (SELECT *, row_number() OVER (PARTITION BY sale_date ORDER BY revenue DESC NULLS LAST, "
+    "store ASC NULLS FIRST) AS rank FROM r) "
+    "SELECT sale_date, rank::INTEGER AS rank, store, revenue FROM n WHERE rank <= 3"
+)
