@@ -93,5 +93,8 @@ def read_json_lines(
     df = reader.schema(full).json(path, mode="PERMISSIVE")
     names = [f.name for f in fields]
     rows = df.where(F.col(CORRUPT).isNull()).select(*names)
-    rejects = df.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("value"), *names)
-    return rows, rejects.select("value")
+    # The reader refuses a query that reads only its corrupt-record column, so the
+    # reject text also references a parsed column; for a reject row it is the text.
+    text = F.coalesce(F.col(CORRUPT), *[F.col(n).cast("string") for n in names[:1]])
+    rejects = df.where(F.col(CORRUPT).isNotNull()).select(text.alias("value"))
+    return rows, rejects
