@@ -78,23 +78,21 @@ def read_json_lines(
     """JSON Lines with an inferred (or given) schema, malformed lines kept apart.
 
     Returns ``(rows, rejects)``: ``rows`` holds one row per valid JSON object line,
-    absent keys as NULL; ``rejects`` holds the text of each malformed line.  Blank
-    lines give neither.
+    absent keys as NULL; ``rejects`` holds the text (``value``) of each malformed
+    line.  Blank lines give neither.  The schema is inferred by the JSON reader in
+    one pass; the lines are then read as text and parsed with ``from_json``, so
+    rows and rejects come from one parse and either can be queried alone.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option(
-        "columnNameOfCorruptRecord", CORRUPT
-    )
     if schema is None:
-        inferred = reader.json(path).schema
+        inferred = spark.read.option("recursiveFileLookup", "true").json(path).schema
     else:
         inferred = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     fields = [f for f in inferred.fields if f.name != CORRUPT]
     full = StructType(fields + [StructType.fromDDL(f"{CORRUPT} string").fields[0]])
-    df = reader.schema(full).json(path, mode="PERMISSIVE")
+    lines = read_text_folder(spark, path).where(~F.col("value").rlike(r"\A[ \t\r\n]*\z"))
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.select(F.from_json(F.col("value"), full, options).alias("r"), "value")
     names = [f.name for f in fields]
-    rows = df.where(F.col(CORRUPT).isNull()).select(*names)
-    # The reader refuses a query that reads only its corrupt-record column, so the
-    # reject text also references a parsed column; for a reject row it is the text.
-    text = F.coalesce(F.col(CORRUPT), *[F.col(n).cast("string") for n in names[:1]])
-    rejects = df.where(F.col(CORRUPT).isNotNull()).select(text.alias("value"))
+    rows = parsed.where(F.col(f"r.{CORRUPT}").isNull()).select(*[F.col(f"r.{n}").alias(n) for n in names])
+    rejects = parsed.where(F.col(f"r.{CORRUPT}").isNotNull()).select("value")
     return rows, rejects
