@@ -65,11 +65,15 @@ def connected_components(
 ) -> DataFrame:
     """Undirected components, each named by its smallest vertex (code-point order).
 
-    Minimum-label propagation that only sends labels from vertices whose label
-    changed in the previous round, so late rounds touch few rows.  Each round's
-    labels are checkpointed to the shared work folder, which cuts the lineage and
-    lets a lost executor recompute one round only.  Rounds grow with the graph's
-    diameter; ``max_rounds`` guards against runaway inputs.
+    Every vertex holds a label, at first itself.  Each round it takes the
+    smallest label among itself and its neighbours (hooking), then the label of
+    its label (shortcutting), which halves chains so the rounds grow with the
+    logarithm of a component's depth rather than its diameter.  A label is always
+    a vertex of the same component and never grows, so at the fixed point every
+    vertex holds its component's smallest vertex.  A large component makes its
+    minimum a hot join key; adaptive execution splits that skewed partition.  Each
+    round's labels are checkpointed to the shared work folder, which cuts the
+    lineage and lets a lost executor recompute one round only.
     """
     spark = vertices.sparkSession
     from tablekit.session import work_root
@@ -84,25 +88,23 @@ def connected_components(
         .distinct()
     )
     labels = verts.select("n", F.col("n").alias("c")).checkpoint(eager=True)
-    frontier = labels
     for _ in range(max_rounds):
         offers = (
-            frontier.join(und, frontier["n"] == und["u"])
+            und.join(labels, und["u"] == labels["n"])
             .groupBy(und["v"].alias("n"))
             .agg(F.min("c").alias("offer"))
         )
-        improved = (
-            labels.join(offers, "n")
-            .where(F.col("offer") < F.col("c"))
-            .select("n", F.col("offer").alias("c"))
-            .checkpoint(eager=True)
+        hooked = labels.join(offers, "n", "left").select(
+            "n", F.least(F.col("c"), F.coalesce(F.col("offer"), F.col("c"))).alias("c")
         )
-        if improved.isEmpty():
-            break
-        labels = (
-            labels.join(improved.withColumnRenamed("c", "new"), "n", "left")
-            .select("n", F.coalesce("new", "c").alias("c"))
+        parent = hooked.select(F.col("n").alias("p"), F.col("c").alias("pc"))
+        jumped = (
+            hooked.join(parent, hooked["c"] == parent["p"], "left")
+            .select("n", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"))
             .checkpoint(eager=True)
         )
-        frontier = improved
+        moved = jumped.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old"))
+        labels = jumped
+        if moved.isEmpty():
+            break
     return labels.select(F.col("n").alias("name"), F.col("c").alias("component"))
