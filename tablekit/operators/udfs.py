@@ -30,10 +30,13 @@ def volume_udf():
 
 
 def token_udtf(sep: str = " "):
-    """Table function from a line to one row per token, empty tokens kept."""
+    """Table function from a line to one row per token, empty tokens kept.
+
+    Arrow-optimized, so lines reach Python and tokens return in batches.
+    """
     from pyspark.sql.functions import udtf
 
-    @udtf(returnType="word: string")
+    @udtf(returnType="word: string", useArrow=True)
     class Tokens:
         def eval(self, line):
             if line is None:
