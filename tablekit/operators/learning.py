@@ -78,25 +78,71 @@ def kmeans_fixed_point(
     )
 
 
+def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol: float):
+    """Newton's method for L2-regularised logistic regression on a persisted design.
+
+    ``design`` has ``_tk_label`` (0/1) and ``_tk_x`` (array of ``dims`` doubles).
+    Each iteration is one pass: every task folds its Arrow batches into a partial
+    gradient and Hessian (``dims + 1`` squared numbers, intercept included), and
+    the driver adds one partial per partition and solves the small system.  The
+    objective is strictly convex, so the steps converge quadratically to the
+    unique optimum.
+    """
+    import numpy as np
+    import pandas as pd
+
+    k = dims + 1
+    w = np.zeros(k)
+    penalty = np.full(k, 2.0 * l2)
+    penalty[0] = 0.0
+    for _ in range(max_iter):
+        current = w.copy()
+
+        def partials(batches, current=current):
+            g = np.zeros(k)
+            h = np.zeros((k, k))
+            n = 0
+            for b in batches:
+                if len(b) == 0:
+                    continue
+                x = np.column_stack([np.ones(len(b)), np.stack(b["_tk_x"].to_numpy())])
+                y = b["_tk_label"].to_numpy(dtype=float)
+                p = 1.0 / (1.0 + np.exp(-(x @ current)))
+                g += x.T @ (p - y)
+                h += (x.T * (p * (1.0 - p))) @ x
+                n += len(b)
+            yield pd.DataFrame({"n": [n], "g": [g.tolist()], "h": [h.ravel().tolist()]})
+
+        parts = design.mapInPandas(partials, "n long, g array<double>, h array<double>").collect()
+        n = sum(r.n for r in parts)
+        g = sum(np.asarray(r.g) for r in parts) / n + penalty * w
+        h = sum(np.asarray(r.h).reshape(k, k) for r in parts) / n + np.diag(penalty)
+        step = np.linalg.solve(h, g)
+        w = w - step
+        if np.abs(step).max() < tol:
+            break
+    return w
+
+
 def logistic_weights(
     rows: DataFrame,
     label: str,
     numeric: Sequence[str],
     categorical: Sequence[str],
     l2: float,
-    tol: float = 1e-9,
-    max_iter: int = 1000,
+    tol: float = 1e-12,
+    max_iter: int = 100,
 ) -> DataFrame:
     """Fit L2-regularised logistic regression; return one row per feature weight.
 
     The objective is mean log-loss plus ``l2`` times the sum of squared weights,
     with the intercept unpenalised.  Numeric features are standardised by their
     mean and population standard deviation; each observed categorical value becomes
-    a 0/1 indicator named ``field=value``.  Spark ML's penalty is
-    ``regParam / 2 * ||w||^2``, hence ``regParam = 2 * l2``.
+    a 0/1 indicator named ``field=value``.  The design rows are persisted once and
+    solved by distributed Newton steps (see ``_newton_logistic``); only partial
+    sums with one row per partition reach the driver.
     """
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
+    from pyspark.storagelevel import StorageLevel
 
     moments = rows.agg(
         *[F.avg(c).alias(f"m_{c}") for c in numeric],
@@ -112,26 +158,19 @@ def logistic_weights(
     feats, names = [], []
     for c in numeric:
         sd = moments[f"s_{c}"] or 1.0
-        feats.append(((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(sd)).alias(c))
+        feats.append((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(sd))
         names.append(c)
     for c in categorical:
         for v in levels[c]:
-            n = f"{c}={v}"
-            feats.append(F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0).alias(n))
-            names.append(n)
-    design = rows.select(F.col(label).cast("double").alias("_tk_label"), *feats)
-    assembled = VectorAssembler(inputCols=names, outputCol="_tk_vec").transform(design)
-    fit = LogisticRegression(
-        featuresCol="_tk_vec",
-        labelCol="_tk_label",
-        regParam=2.0 * l2,
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    ).fit(assembled)
-    weights = [("intercept", float(fit.intercept))] + [
-        (n, float(w)) for n, w in zip(names, fit.coefficients.toArray())
-    ]
+            feats.append(F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0))
+            names.append(f"{c}={v}")
+    design = rows.select(
+        F.col(label).cast("double").alias("_tk_label"),
+        F.array(*[f.cast("double") for f in feats]).alias("_tk_x"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        w = _newton_logistic(design, len(names), l2, max_iter, tol)
+    finally:
+        design.unpersist()
+    weights = [("intercept", float(w[0]))] + [(n, float(x)) for n, x in zip(names, w[1:])]
     return rows.sparkSession.createDataFrame(weights, "feature string, weight double")

@@ -26,7 +26,11 @@ from tablekit.functions import (
 def _fields(lines: DataFrame, value: str, sep: str, keep_trailing: bool) -> DataFrame:
     line = drop_final_cr(F.col(value))
     parts = split_keep_empty(line, sep) if keep_trailing else split_drop_trailing(line, sep)
-    return lines.withColumn("_tk_parts", parts).withColumn("_tk_n", F.size("_tk_parts"))
+    # Exploding a one-element array materialises the split once per line: filters
+    # and fields read the generated column instead of repeating the split (and its
+    # regular expressions) for every field they test.
+    split_once = lines.select("*", F.explode(F.array(parts)).alias("_tk_parts"))
+    return split_once.withColumn("_tk_n", F.size("_tk_parts"))
 
 
 def _part(i: int):

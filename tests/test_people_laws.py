@@ -1,4 +1,4 @@
-"""People jobs without reference SQL, checked by their laws and by plain Python."""
+"""People jobs without an SQL statement of their answer, checked by their laws and plain Python."""
 
 from collections import Counter
 

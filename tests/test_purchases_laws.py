@@ -1,4 +1,4 @@
-"""Purchase jobs without reference SQL, and the idempotent daily merge."""
+"""Purchase jobs without an SQL statement of their answer, and the idempotent daily merge."""
 
 from collections import Counter
 
