@@ -42,6 +42,28 @@ def sale_ntz(c: Column) -> Column:
     return F.when(strict_utc_timestamp(c).isNotNull(), F.to_timestamp_ntz(c, F.lit(SALE_FORMAT)))
 
 
+SALE_TS = "_tk_sale_ts"
+
+
+def with_sale_time(df: DataFrame) -> DataFrame:
+    """Keep rows with a readable sale time and add that time as ``_tk_sale_ts``.
+
+    The time is produced by exploding a one-element array, which materialises
+    it once per row: filters and aggregates read the generated column instead of
+    re-running the pattern check and the parse.
+    """
+    ts = strict_utc_timestamp(F.col("sold_at"))
+    return df.select("*", F.explode(F.array(ts)).alias(SALE_TS)).where(F.col(SALE_TS).isNotNull())
+
+
+def _timed(df: DataFrame) -> DataFrame:
+    return df if SALE_TS in df.columns else with_sale_time(df)
+
+
+def _sale_date() -> Column:
+    return epoch_date(F.unix_seconds(F.col(SALE_TS)))
+
+
 def _add_nullable(a: Column, b: Column) -> Column:
     return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
 
@@ -52,14 +74,13 @@ def _add_nullable(a: Column, b: Column) -> Column:
 def window_totals(purchases: DataFrame, duration: str = "5 minutes") -> DataFrame:
     """Purchases and units per product in epoch-aligned, half-open sale-time windows.
 
-    Rows must already hold one row per purchase.  No action is taken, so the same
-    code also runs on a streaming frame.
+    Rows must already hold one row per purchase; rows without a readable sale
+    time are left out.  No action is taken, so the same code also runs on a
+    streaming frame.
     """
-    ts = strict_utc_timestamp(F.col("sold_at"))
     return (
-        purchases.select(ts.alias("_tk_ts"), "product", "amount")
-        .where(F.col("_tk_ts").isNotNull())
-        .groupBy(F.window("_tk_ts", duration).alias("w"), "product")
+        _timed(purchases)
+        .groupBy(F.window(SALE_TS, duration).alias("w"), "product")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("bigint").alias("amount_sum"))
         .select(
             F.col("w.start").alias("window_start"),
@@ -74,8 +95,7 @@ def window_totals(purchases: DataFrame, duration: str = "5 minutes") -> DataFram
 def purchase_window_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Units sold per product in five-minute sale-time windows, each purchase once."""
     p = _purchases(spark, folder).select("purchase_id", "sold_at", "product", "amount")
-    readable = p.where(strict_utc_timestamp(F.col("sold_at")).isNotNull())
-    return window_totals(once_per_purchase(readable))
+    return window_totals(once_per_purchase(with_sale_time(p)))
 
 
 PURCHASE_WINDOW_TOTALS_SQL = """
@@ -92,13 +112,13 @@ FROM t GROUP BY ws, product
 def daily_store_totals(purchases: DataFrame) -> DataFrame:
     """Purchases, units and exact revenue per sale date and store.
 
-    Rows must already hold one row per purchase.  Revenue multiplies in 64 bits.
+    Rows must already hold one row per purchase; rows without a readable sale
+    time are left out.  Revenue multiplies in 64 bits.
     """
-    day = strict_utc_date(F.col("sold_at"))
     revenue = F.col("amount").cast("bigint") * F.col("price").cast("bigint")
     return (
-        purchases.select(day.alias("sale_date"), "store", "amount", revenue.alias("_tk_rev"))
-        .where(F.col("sale_date").isNotNull())
+        _timed(purchases)
+        .select(_sale_date().alias("sale_date"), "store", "amount", revenue.alias("_tk_rev"))
         .groupBy("sale_date", "store")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
@@ -109,8 +129,7 @@ def daily_store_totals(purchases: DataFrame) -> DataFrame:
 
 
 def _readable_once(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
-    p = _purchases(spark, folder).select(*cols)
-    return once_per_purchase(p.where(strict_utc_timestamp(F.col("sold_at")).isNotNull()))
+    return once_per_purchase(with_sale_time(_purchases(spark, folder).select(*cols)))
 
 
 def purchase_daily_store_totals(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -163,9 +182,7 @@ def merge_batch(
         return False
     ledger_path = f"{report}/_ledger"
     cols = ["purchase_id", "sold_at", "store", "amount", "price"]
-    fresh = once_per_purchase(
-        batch_rows.select(*cols).where(strict_utc_timestamp(F.col("sold_at")).isNotNull())
-    )
+    fresh = once_per_purchase(with_sale_time(batch_rows.select(*cols))).drop(SALE_TS)
     if done:
         seen = spark.read.parquet(ledger_path).where(F.col("batch").isin(sorted(done)))
         fresh = fresh.join(seen.select("purchase_id"), "purchase_id", "left_anti")
@@ -314,12 +331,20 @@ FROM purchases p LEFT JOIN c ON p.product = c.k GROUP BY p.product, c.category
 
 
 def purchase_late_arrivals(spark: SparkSession, folder: str, bound_seconds: int = 600) -> DataFrame:
-    """Purchases whose record arrived more than ``bound_seconds`` after the sale."""
-    p = _readable_once(spark, folder, ["purchase_id", "sold_at", "received_at"])
-    sale = sale_ntz(F.col("sold_at"))
-    late = (F.col("received_at") - sale) > F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
-    delay = F.unix_timestamp(F.col("received_at")) - F.unix_timestamp(sale)
-    return p.where(late).select("purchase_id", "sold_at", "received_at", delay.cast("bigint").alias("delay_seconds"))
+    """Purchases whose record arrived more than ``bound_seconds`` after the sale.
+
+    The delay is compared exactly (arrival times carry microseconds) and reported
+    in whole seconds rounded down.
+    """
+    p = once_per_purchase(_purchases(spark, folder).select("purchase_id", "sold_at", "received_at"))
+    timed = p.select("*", F.explode(F.array(sale_ntz(F.col("sold_at")))).alias("_tk_sale")).where(
+        F.col("_tk_sale").isNotNull()
+    )
+    late = (F.col("received_at") - F.col("_tk_sale")) > F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
+    delay = F.unix_timestamp(F.col("received_at")) - F.unix_timestamp(F.col("_tk_sale"))
+    return timed.where(late).select(
+        "purchase_id", "sold_at", "received_at", delay.cast("bigint").alias("delay_seconds")
+    )
 
 
 PURCHASE_LATE_ARRIVALS_SQL = """

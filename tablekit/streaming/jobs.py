@@ -126,14 +126,12 @@ def window_totals_stream(
     still lands in its window; each batch replaces the windows it changed.
     """
     from tablekit.plans.purchases import window_totals
-    from tablekit.functions import strict_utc_timestamp
 
     p = (
         _purchase_stream(spark, source, files_per_batch)
         .withColumn("_tk_arrival", F.col("received_at").cast("timestamp"))
         .withWatermark("_tk_arrival", duplicate_horizon)
         .dropDuplicatesWithinWatermark(["purchase_id"])
-        .where(strict_utc_timestamp(F.col("sold_at")).isNotNull())
     )
     totals = window_totals(p)
     keys = ["window_start", "product"]
