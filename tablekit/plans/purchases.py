@@ -169,11 +169,12 @@ def merge_batch(
 
     Purchases already counted in an earlier batch (a late redelivery) are removed
     by an anti join against the ledger of counted purchases, and the batch's own
-    counted purchases are appended to that ledger, partitioned by batch so that
-    only committed batches are read.  New (sale_date, store) rows are inserted
-    and changed ones replaced.  A batch id already committed is skipped, so
-    rerunning a batch leaves the table unchanged; ledger rows of a batch that
-    never committed are ignored.  ``committed`` may pass the known committed ids.
+    counted purchases are appended to that ledger.  The ledger is partitioned by
+    sale date: a copy carries its original's sale time, so a batch reads only the
+    ledger partitions of its own sale dates, however long the history grows.  New
+    (sale_date, store) rows are inserted and changed ones replaced.  A batch id
+    already committed is skipped, so rerunning a batch leaves the table
+    unchanged; ledger rows of a batch that never committed are ignored.  ``committed`` may pass the known committed ids.
     """
     from tablekit.sources.tables import committed_batches
 
@@ -183,15 +184,21 @@ def merge_batch(
     ledger_path = f"{report}/_ledger"
     cols = ["purchase_id", "sold_at", "store", "amount", "price"]
     fresh = once_per_purchase(with_sale_time(batch_rows.select(*cols))).drop(SALE_TS)
+    fresh = fresh.withColumn("sale_date", strict_utc_date(F.col("sold_at")))
+    # A copy carries its original's sale time, so earlier counts of this batch's
+    # purchases can only sit in the ledger partitions of this batch's sale dates.
+    dates = sorted(r[0] for r in fresh.select("sale_date").distinct().collect())
     if done:
-        seen = spark.read.parquet(ledger_path).where(F.col("batch").isin(sorted(done)))
-        fresh = fresh.join(seen.select("purchase_id"), "purchase_id", "left_anti")
+        seen = spark.read.parquet(ledger_path).where(
+            F.col("sale_date").isin(dates) & F.col("batch").isin(sorted(done))
+        )
+        fresh = fresh.join(seen.select("sale_date", "purchase_id"), ["sale_date", "purchase_id"], "left_anti")
     attempt = uuid.uuid4().hex
-    fresh.select(*cols, F.lit(attempt).alias("attempt"), F.lit(batch).cast("long").alias("batch")).write.mode(
+    fresh.select(*cols, "sale_date", F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")).write.mode(
         "append"
-    ).partitionBy("batch").parquet(ledger_path)
+    ).partitionBy("sale_date").parquet(ledger_path)
     counted = spark.read.parquet(ledger_path).where(
-        (F.col("batch") == batch) & (F.col("attempt") == attempt)
+        F.col("sale_date").isin(dates) & (F.col("batch") == batch) & (F.col("attempt") == attempt)
     )
     delta = daily_store_totals(counted)
     current = read_versioned(spark, report, REPORT_SCHEMA)
