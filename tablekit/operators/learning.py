@@ -83,8 +83,8 @@ def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol
 
     ``design`` has ``_tk_label`` (0/1) and ``_tk_x`` (array of ``dims`` doubles).
     Each iteration is one pass: every task folds its Arrow batches into a partial
-    gradient and Hessian (``dims + 1`` squared numbers, intercept included), and
-    the driver adds one partial per partition and solves the small system.  The
+    gradient and Hessian (``dims + 1`` squared numbers, intercept included),
+    Spark adds the partials element-wise, and the driver solves the small system.  The
     objective is strictly convex, so the steps converge quadratically to the
     unique optimum.
     """
@@ -113,10 +113,17 @@ def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol
                 n += len(b)
             yield pd.DataFrame({"n": [n], "g": [g.tolist()], "h": [h.ravel().tolist()]})
 
-        parts = design.mapInPandas(partials, "n long, g array<double>, h array<double>").collect()
-        n = sum(r.n for r in parts)
-        g = sum(np.asarray(r.g) for r in parts) / n + penalty * w
-        h = sum(np.asarray(r.h).reshape(k, k) for r in parts) / n + np.diag(penalty)
+        parts = design.mapInPandas(partials, "n long, g array<double>, h array<double>")
+        flat = parts.select(
+            F.posexplode(F.concat(F.array(F.col("n").cast("double")), "g", "h")).alias("i", "v")
+        )
+        # Partial sums are added element-wise by Spark; only 1 + k + k*k totals return.
+        totals = np.zeros(1 + k + k * k)
+        for r in flat.groupBy("i").agg(F.sum("v").alias("v")).collect():
+            totals[r.i] = r.v
+        n = totals[0]
+        g = totals[1 : 1 + k] / n + penalty * w
+        h = totals[1 + k :].reshape(k, k) / n + np.diag(penalty)
         step = np.linalg.solve(h, g)
         w = w - step
         if np.abs(step).max() < tol:

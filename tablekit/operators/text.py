@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablekit.functions import split_drop_trailing, split_keep_empty
@@ -55,7 +55,8 @@ def frequent_tokens(token_rows: DataFrame, support: float, error: float, word: s
     counter count plus one batch.  Summaries are mergeable: summed counts
     undercount each token by at most ``N / (counters + 1)``, below ``error * N``.
     Tokens whose merged lower bound reaches ``(support - error) * N`` are returned
-    with that bound as ``count``.
+    with that bound as ``count``.  The summaries are kept in storage so that the
+    total ``N`` and the merge read them without recounting the tokens.
     """
     import pandas as pd
 
@@ -75,13 +76,19 @@ def frequent_tokens(token_rows: DataFrame, support: float, error: float, word: s
             {"word": list(summary.index) + [None], "count": list(summary.astype("int64")) + [total]}
         )
 
-    partial = token_rows.select(word).mapInPandas(summarize, "word string, count long")
-    merged = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    # Merged summaries hold at most counters rows per input partition plus one total row.
-    everything = Window.partitionBy()
-    total = F.max(F.when(F.col("word").isNull(), F.col("count"))).over(everything)
+    from pyspark.storagelevel import StorageLevel
+
+    # At most ``counters`` rows per input partition plus one total row each.
+    partial = (
+        token_rows.select(word)
+        .mapInPandas(summarize, "word string, count long")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    total = partial.where(F.col("word").isNull()).agg(F.sum("count")).first()[0] or 0
+    threshold = (support - error) * total
     return (
-        merged.withColumn("_tk_total", total)
-        .where(F.col("word").isNotNull() & (F.col("count") >= (support - error) * F.col("_tk_total")))
-        .select("word", "count")
+        partial.where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") >= F.lit(threshold))
     )
