@@ -17,6 +17,8 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMMITS = "_commits"
 _PREFIX = "c"
@@ -140,3 +142,28 @@ def read_appended(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+BATCH_COL = "_tk_batch"
+
+
+def append_changes(df: DataFrame, table: str, batch: int) -> bool:
+    """Append the rows that ``batch`` changed, tagged with the batch id, once.
+
+    A change table never rewrites old rows: each batch costs only its own
+    changes, and ``read_latest`` picks the newest row per key.
+    """
+    return write_versioned(df.withColumn(BATCH_COL, F.lit(batch).cast("long")), table, batch)
+
+
+def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
+    """Newest row per key (NULL is a key value) across the committed change batches.
+
+    One aggregation over the change rows; a periodic snapshot of this result can
+    serve as a compacted base when the change table grows long.
+    """
+    names = [f.name for f in StructType.fromDDL(schema).fields]
+    values = [c for c in names if c not in keys]
+    changes = read_appended(spark, table, f"{schema}, {BATCH_COL} long")
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_tk_v"))
+    return latest.select(*[F.col(c) if c in keys else F.col(f"_tk_v.{c}").alias(c) for c in names])

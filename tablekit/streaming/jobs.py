@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablekit.sources.tables import append_committed, read_versioned, write_versioned
+from tablekit.sources.tables import append_changes, append_committed
 
 
 def _run(writer, available_now: bool, timeout: float | None):
@@ -53,12 +53,6 @@ def ingest_text_files(
     return _run(writer, available_now, timeout)
 
 
-def _merge_latest(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with equal keys (NULL equals NULL)."""
-    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-    return current.join(updates, cond, "left_anti").unionByName(updates)
-
-
 def running_word_count(
     spark: SparkSession,
     source: str,
@@ -71,8 +65,10 @@ def running_word_count(
 ):
     """Keep word counts of text files arriving in ``source`` current in ``table``.
 
-    The counts live in the stream's state store; each micro-batch emits only the
-    words it changed (update mode) and the table takes their new totals.
+    The counts live in the stream's state store.  Each micro-batch emits only the
+    words it changed (update mode) and appends their new totals to the change
+    table ``table``; ``read_latest(spark, table, WORD_COUNT_SCHEMA, ["word"])``
+    gives the current counts.
     """
     from tablekit.operators.text import tokens
 
@@ -83,8 +79,7 @@ def running_word_count(
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
     def commit(updates: DataFrame, batch_id: int):
-        current = read_versioned(spark, table, "word string, count bigint")
-        write_versioned(_merge_latest(current, updates, ["word"]), table, batch_id)
+        append_changes(updates, table, batch_id)
 
     writer = counts.writeStream.outputMode("update").foreachBatch(commit).option(
         "checkpointLocation", checkpoint
@@ -92,6 +87,7 @@ def running_word_count(
     return _run(writer, available_now, timeout)
 
 
+WORD_COUNT_SCHEMA = "word string, count bigint"
 PURCHASE_SCHEMA = (
     "purchase_id bigint, sold_at string, store string, product string, amount int, price int, "
     "received_at timestamp_ntz"
@@ -123,7 +119,9 @@ def window_totals_stream(
     Redelivered copies are dropped by purchase id within ``duplicate_horizon`` of
     arrival time, which bounds the de-duplication state.  Sale-time windows keep
     their state for the whole stream, so a record however late for its sale time
-    still lands in its window; each batch replaces the windows it changed.
+    still lands in its window.  Each batch appends the new totals of the windows
+    it changed to the change table ``table``; ``read_latest(spark, table,
+    WINDOW_SCHEMA, ["window_start", "product"])`` gives the current totals.
     """
     from tablekit.plans.purchases import window_totals
 
@@ -134,11 +132,9 @@ def window_totals_stream(
         .dropDuplicatesWithinWatermark(["purchase_id"])
     )
     totals = window_totals(p)
-    keys = ["window_start", "product"]
 
     def commit(updates: DataFrame, batch_id: int):
-        current = read_versioned(spark, table, WINDOW_SCHEMA)
-        write_versioned(_merge_latest(current, updates, keys), table, batch_id)
+        append_changes(updates, table, batch_id)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(commit).option(
         "checkpointLocation", checkpoint

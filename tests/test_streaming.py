@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators.lines import quoted_export
 from tablekit.session import fresh_path
-from tablekit.sources.tables import read_appended, read_versioned
+from tablekit.sources.tables import read_appended, read_latest
 from tablekit.streaming import jobs
 
 ROWS = "age int, job string, marital string, education string, balance int"
@@ -64,7 +64,7 @@ def test_running_word_count_across_restarts(spark):
     for i, lines in enumerate(batches):
         _write_files(spark, f"{source}/slice{i}", [lines])
         jobs.running_word_count(spark, source, table, ckpt)
-    got = {r.word: r["count"] for r in read_versioned(spark, table).collect()}
+    got = {r.word: r["count"] for r in read_latest(spark, table, jobs.WORD_COUNT_SCHEMA, ["word"]).collect()}
     want = Counter(t for lines in batches for line in lines for t in line.split(" "))
     assert got == dict(want)
 
@@ -88,6 +88,6 @@ def test_window_totals_stream_drops_redelivered_copies(spark, tmp_path):
     jobs.window_totals_stream(spark, source, table, ckpt)
     got = sorted(
         (r.window_start.strftime("%H:%M"), r.product, r.purchases, r.amount_sum)
-        for r in read_versioned(spark, table).collect()
+        for r in read_latest(spark, table, jobs.WINDOW_SCHEMA, ["window_start", "product"]).collect()
     )
     assert got == [("10:00", "pen", 2, 1), ("10:05", None, 1, 4)]
