@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.aggregates import describe_rows
 from tablekit.operators.learning import logistic_weights
 from tablekit.operators.lines import BANK_FIELDS, BANK_NUMERIC, quoted_export
-from tablekit.plans.people import describe_rows
 from tablekit.session import read_table
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.operators.aggregates import describe_rows
 from tablekit.operators.ranking import row_number_within, with_positions
 from tablekit.session import read_table
 
@@ -60,20 +61,6 @@ def person_age_parity(spark: SparkSession, folder: str) -> DataFrame:
 PERSON_AGE_PARITY_SQL = "SELECT age, CASE WHEN age % 2 = 0 THEN 'even' ELSE 'odd' END AS type FROM persons"
 
 
-def describe_rows(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Count, mean, sample deviation, min and max as five rows of doubles.
-
-    One aggregation pass, then ``stack`` turns the single row into five.  Unlike
-    ``DataFrame.describe`` the values stay numbers.
-    """
-    stats = {"count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max}
-    aggs = [fn(c).cast("double").alias(f"{s}__{c}") for s, fn in stats.items() for c in columns]
-    args = ", ".join(
-        f"'{s}', " + ", ".join(f"`{s}__{c}`" for c in columns) for s in stats
-    )
-    return df.agg(*aggs).selectExpr(f"stack({len(stats)}, {args}) AS (summary, {', '.join(columns)})")
-
-
 def person_age_describe(spark: SparkSession, folder: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of age, one per row."""
     return describe_rows(_persons(spark, folder), ["age"]).withColumnRenamed("age", "value")
@@ -130,7 +117,11 @@ def person_name_set(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def person_names_by_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Per job (NULL is a group), the sorted list of its non-NULL names, repeats kept."""
+    """Per job (NULL is a group), the sorted list of its non-NULL names, repeats kept.
+
+    Each job's list is one output row by definition, so the largest job's list is
+    assembled in one task; the partial lists are built before the shuffle.
+    """
     return _persons(spark, folder).groupBy("job").agg(
         F.sort_array(F.collect_list("name")).alias("names")
     )
