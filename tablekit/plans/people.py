@@ -246,11 +246,11 @@ SELECT p.name, p.age, p.job, c.code FROM persons p LEFT JOIN job_codes c ON p.jo
 
 def person_job_lookup_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Inner join of people and lookup on job, keeping both key columns."""
-    codes = _job_codes(spark, folder).select(F.col("job").alias("lookup_job"), "code")
-    p = _persons(spark, folder)
-    return p.join(codes, p["job"] == codes["lookup_job"], "inner").select(
-        "name", "age", "job", "lookup_job", "code"
-    )
+    from tablekit.operators.combine import join_keep_both
+
+    return join_keep_both(
+        _persons(spark, folder), _job_codes(spark, folder), ["job"], prefix="lookup_", suffix=""
+    ).select("name", "age", "job", "lookup_job", "code")
 
 
 PERSON_JOB_LOOKUP_INNER_SQL = """

@@ -78,3 +78,13 @@ def test_friend_edges_messy_separators(spark):
     )
     got = sorted(tuple(r) for r in friend_edges(df).collect())
     assert got == [("Ann Lee", "Ann Lee"), ("Ann Lee", "Bo Tan"), ("Ann Lee", "Cy Ng")]
+
+
+def test_join_keep_both_renames_clashes_and_skips_null_keys(spark):
+    from tablekit.operators.combine import join_keep_both
+
+    left = spark.createDataFrame([("a", 1, "x"), (None, 2, "y"), ("b", 3, "z")], "name string, age int, job string")
+    right = spark.createDataFrame([("a", 1, "p"), (None, 2, "q"), ("a", 1, "r")], "name string, age int, job string")
+    out = join_keep_both(left, right, ["name", "age"])
+    assert out.columns == ["name", "age", "job", "name_right", "age_right", "job_right"]
+    assert sorted(tuple(r) for r in out.collect()) == [("a", 1, "x", "a", 1, "p"), ("a", 1, "x", "a", 1, "r")]
