@@ -88,3 +88,19 @@ def test_join_keep_both_renames_clashes_and_skips_null_keys(spark):
     out = join_keep_both(left, right, ["name", "age"])
     assert out.columns == ["name", "age", "job", "name_right", "age_right", "job_right"]
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1, "x", "a", 1, "p"), ("a", 1, "x", "a", 1, "r")]
+
+
+def test_csv_readers_on_odd_rows(spark, tmp_path):
+    from tablekit.sources import read_csv_declared, read_csv_inferred, read_csv_raw
+
+    # Made-up CSV rows: an empty age, a short row, an extra field, a bad number and a padded name.
+    (tmp_path / "people.csv").write_text("ana,30,teacher\nbo,,student\ncy\ndee,41,chef,extra\neve,x1,pilot\n fay,7,\n", encoding="utf-8")
+    declared = read_csv_declared(spark, str(tmp_path), "name string, age int, job string")
+    assert sorted(tuple(r) for r in declared.collect()) == sorted(
+        [("ana", 30, "teacher"), ("bo", None, "student"), ("cy", None, None), ("dee", 41, "chef"),
+         ("eve", None, "pilot"), (" fay", 7, None)]
+    )
+    raw = read_csv_raw(spark, str(tmp_path))
+    assert raw.columns[:2] == ["_c0", "_c1"] and raw.count() == 6
+    inferred = read_csv_inferred(spark, str(tmp_path), names=["name", "age", "job"])
+    assert inferred.columns == ["name", "age", "job"]
