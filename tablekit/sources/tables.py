@@ -156,14 +156,71 @@ def append_changes(df: DataFrame, table: str, batch: int) -> bool:
     return write_versioned(df.withColumn(BATCH_COL, F.lit(batch).cast("long")), table, batch)
 
 
+_BASES = "_bases"
+
+
+def _latest_base(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    fs, folder = _fs(spark, f"{table}/{_BASES}")
+    if not fs.exists(folder):
+        return None
+    found = {}
+    for status in fs.listStatus(folder):
+        name = status.getPath().getName()
+        if name.startswith("b") and name[1:].isdigit():
+            found[int(name[1:])] = status.getPath().toString()
+    if not found:
+        return None
+    upto = max(found)
+    return upto, _read_text(spark, found[upto])
+
+
 def read_latest(spark: SparkSession, table: str, schema: str, keys: list[str]) -> DataFrame:
     """Newest row per key (NULL is a key value) across the committed change batches.
 
-    One aggregation over the change rows; a periodic snapshot of this result can
-    serve as a compacted base when the change table grows long.
+    Starts from the latest compacted base, if any, and reads only the change
+    batches committed after it; one aggregation picks the newest row per key.
     """
     names = [f.name for f in StructType.fromDDL(schema).fields]
     values = [c for c in names if c not in keys]
-    changes = read_appended(spark, table, f"{schema}, {BATCH_COL} long")
+    full = f"{schema}, {BATCH_COL} long"
+    base = _latest_base(spark, table)
+    after = -1 if base is None else base[0]
+    folders = [_read_text(spark, m) for b, m in _markers(spark, table).items() if b > after]
+    if base is not None:
+        folders.append(base[1])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    changes = spark.read.schema(full).parquet(*folders)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COL).alias("_tk_v"))
     return latest.select(*[F.col(c) if c in keys else F.col(f"_tk_v.{c}").alias(c) for c in names])
+
+
+def compact_changes(spark: SparkSession, table: str, schema: str, keys: list[str]) -> int | None:
+    """Fold every committed change batch into a new base; return the last batch folded.
+
+    Readers then start from the base and skip the older change folders, so a
+    long-running stream's change table stays cheap to read.  Nothing is deleted;
+    a retention job may remove folders older than the latest base.
+    """
+    markers = _markers(spark, table)
+    if not markers:
+        return None
+    upto = max(markers)
+    base = _latest_base(spark, table)
+    if base is not None and base[0] >= upto:
+        return base[0]
+    folder = f"{table}/base{upto:020d}-{uuid.uuid4().hex}"
+    latest = read_latest(spark, table, schema, keys)
+    latest.withColumn(BATCH_COL, F.lit(upto).cast("long")).write.parquet(folder)
+    fs, p = _fs(spark, f"{table}/{_BASES}/b{upto:020d}")
+    try:
+        out = fs.create(p, False)
+    except Exception as exc:
+        if "FileAlreadyExists" in str(exc) or "already exists" in str(exc):
+            return upto
+        raise
+    try:
+        out.write(bytearray(folder.encode("utf-8")))
+    finally:
+        out.close()
+    return upto

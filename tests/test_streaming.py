@@ -91,3 +91,18 @@ def test_window_totals_stream_drops_redelivered_copies(spark, tmp_path):
         for r in read_latest(spark, table, jobs.WINDOW_SCHEMA, ["window_start", "product"]).collect()
     )
     assert got == [("10:00", "pen", 2, 1), ("10:05", None, 1, 4)]
+
+
+def test_compacted_change_table_reads_the_same(spark):
+    from tablekit.sources.tables import append_changes, compact_changes
+
+    table = fresh_path(spark, "changes")
+    schema = "k string, v long"
+    append_changes(spark.createDataFrame([("a", 1), (None, 5)], schema), table, 0)
+    append_changes(spark.createDataFrame([("a", 2), ("b", 1)], schema), table, 1)
+    before = sorted(tuple(r) for r in read_latest(spark, table, schema, ["k"]).collect() if r.k)
+    assert compact_changes(spark, table, schema, ["k"]) == 1
+    append_changes(spark.createDataFrame([("b", 7)], schema), table, 2)
+    after = {r.k: r.v for r in read_latest(spark, table, schema, ["k"]).collect()}
+    assert before == [("a", 2), ("b", 1)]
+    assert after == {"a": 2, "b": 7, None: 5}
