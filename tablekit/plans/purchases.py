@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from tablekit.functions import epoch_date, strict_utc_date, strict_utc_timestamp, utc_today
 from tablekit.operators.ranking import rank_by, row_number_within
@@ -183,8 +184,13 @@ def merge_batch(
         return False
     ledger_path = f"{report}/_ledger"
     cols = ["purchase_id", "sold_at", "store", "amount", "price"]
-    fresh = once_per_purchase(with_sale_time(batch_rows.select(*cols))).drop(SALE_TS)
-    fresh = fresh.withColumn("sale_date", strict_utc_date(F.col("sold_at")))
+    arrived = once_per_purchase(with_sale_time(batch_rows.select(*cols))).drop(SALE_TS)
+    # One batch of arrivals is read twice (its dates, then the ledger write), so
+    # it is kept in storage for the length of this call.
+    arrived = arrived.withColumn("sale_date", strict_utc_date(F.col("sold_at"))).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    fresh = arrived
     # A copy carries its original's sale time, so earlier counts of this batch's
     # purchases can only sit in the ledger partitions of this batch's sale dates.
     dates = sorted(r[0] for r in fresh.select("sale_date").distinct().collect())
@@ -197,6 +203,7 @@ def merge_batch(
     fresh.select(*cols, "sale_date", F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")).write.mode(
         "append"
     ).partitionBy("sale_date").parquet(ledger_path)
+    arrived.unpersist()
     counted = spark.read.parquet(ledger_path).where(
         F.col("sale_date").isin(dates) & (F.col("batch") == batch) & (F.col("attempt") == attempt)
     )
