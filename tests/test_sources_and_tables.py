@@ -104,3 +104,13 @@ def test_csv_readers_on_odd_rows(spark, tmp_path):
     assert raw.columns[:2] == ["_c0", "_c1"] and raw.count() == 6
     inferred = read_csv_inferred(spark, str(tmp_path), names=["name", "age", "job"])
     assert inferred.columns == ["name", "age", "job"]
+
+
+def test_parquet_glob_reads_every_matching_file(spark):
+    from tablekit.sources import read_parquet_folder
+
+    root = fresh_path(spark, "glob")
+    for part in range(3):
+        spark.range(part * 10, part * 10 + 4).write.parquet(f"{root}/day={part}/x")
+    got = sorted(r.id for r in read_parquet_folder(spark, f"{root}/day=*/x").collect())
+    assert got == [0, 1, 2, 3, 10, 11, 12, 13, 20, 21, 22, 23]
