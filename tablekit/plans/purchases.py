@@ -488,3 +488,22 @@ PURCHASE_STORE_DAY_TOP_SQL = (
     "store ASC NULLS FIRST) AS rank FROM r) "
     "SELECT sale_date, rank::INTEGER AS rank, store, revenue FROM n WHERE rank <= 3"
 )
+
+
+def purchase_hourly_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and units per UTC hour of day of the sale time, each purchase once."""
+    p = _readable_once(spark, folder, ["purchase_id", "sold_at", "amount"])
+    hour = (F.floor(F.unix_seconds(F.col(SALE_TS)) / 3600) % 24).cast("int")
+    return p.groupBy(hour.alias("hour")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("amount").cast("bigint").alias("units")
+    )
+
+
+PURCHASE_HOURLY_PROFILE_SQL = """
+WITH p AS (SELECT DISTINCT purchase_id, sold_at, amount FROM purchases
+           WHERE regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+             AND try_strptime(sold_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)
+SELECT hour(strptime(sold_at, '%Y-%m-%d %H:%M:%S'))::INTEGER AS hour, count(*) AS purchases,
+       sum(amount)::BIGINT AS units
+FROM p GROUP BY 1
+"""
