@@ -85,3 +85,21 @@ def test_strict_timestamp_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [1709253000]
     assert day == [dt.date(2024, 3, 1)]
+
+
+def test_calendar_shifts_clamp_to_month_end(spark):
+    from tablekit.functions import epoch_date
+
+    # Made-up sale times around month and year ends, including a leap day.
+    values = ["2023-12-31 23:59:59", "2024-02-29 00:00:00", "2024-01-30 12:00:00", "1970-01-01 00:00:00"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    day = strict_utc_date(F.col("v"))
+    epoch = F.unix_timestamp(strict_utc_timestamp(F.col("v")))
+    rows = df.select(
+        F.add_months(day, 2).alias("m2"), F.date_add(day, 3).alias("d3"), F.last_day(day).alias("end"),
+        epoch_date(epoch).alias("ed"), day.alias("d"),
+    ).collect()
+    assert [r.m2 for r in rows] == [dt.date(2024, 2, 29), dt.date(2024, 4, 29), dt.date(2024, 3, 30), dt.date(1970, 3, 1)]
+    assert [r.d3 for r in rows] == [dt.date(2024, 1, 3), dt.date(2024, 3, 3), dt.date(2024, 2, 2), dt.date(1970, 1, 4)]
+    assert [r.end for r in rows] == [dt.date(2023, 12, 31), dt.date(2024, 2, 29), dt.date(2024, 1, 31), dt.date(1970, 1, 31)]
+    assert all(r.ed == r.d for r in rows)
