@@ -92,3 +92,19 @@ def frequent_tokens(token_rows: DataFrame, support: float, error: float, word: s
         .agg(F.sum("count").alias("count"))
         .where(F.col("count") >= F.lit(threshold))
     )
+
+
+def pair_count(lines: DataFrame, value: str = "value", sep: str = " ") -> DataFrame:
+    """Occurrences of each pair of adjacent tokens within a line: ``first``, ``second``, ``count``.
+
+    Tokens are split as in ``word_count`` (empty tokens kept); a line of n tokens
+    gives n - 1 pairs.  Counting is a partial aggregate before the shuffle.
+    """
+    toks = tokens(F.col(value), sep)
+    n = F.size(toks)
+    pairs = F.arrays_zip(F.slice(toks, 1, n - 1).alias("first"), F.slice(toks, 2, n - 1).alias("second"))
+    return (
+        lines.select(F.explode(F.when(n >= 2, pairs)).alias("p"))
+        .groupBy(F.col("p.first").alias("first"), F.col("p.second").alias("second"))
+        .agg(F.count(F.lit(1)).alias("count"))
+    )

@@ -119,3 +119,8 @@ def prose_frequent_words(
     """Tokens making up at least ``support`` of all tokens, with lower-bound counts."""
     tokens = _lines(spark, folder).select(F.explode(text.tokens(F.col("value"))).alias("word"))
     return text.frequent_tokens(tokens, support, error)
+
+
+def prose_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of adjacent token pairs within each line of the notes folder."""
+    return text.pair_count(_lines(spark, folder))

@@ -84,3 +84,22 @@ def test_top_words(spark):
     assert all(counts[w] == c for w, c in got)
     assert all(c <= cut for w, c in counts.items() if w not in dict(got))
     assert sorted(c for _, c in got) == sorted(counts.values())[-20:]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bigram_counts_match_python(spark, scale):
+    folder = oracle.data_dir(scale)
+    want = Counter()
+    for r in brute.table(folder, "prose_lines"):
+        t = r["value"].split(" ")
+        want.update(zip(t, t[1:]))
+    got = {(r.first, r.second): r["count"] for r in prose.prose_bigram_count(spark, folder).collect()}
+    assert got == dict(want)
+
+
+def test_pair_count_odd_lines(spark):
+    from tablekit.operators.text import pair_count
+
+    lines = spark.createDataFrame([("",), ("solo",), ("a  b",), ("a b a b",)], "value string")
+    got = {(r.first, r.second): r["count"] for r in pair_count(lines).collect()}
+    assert got == {("a", ""): 1, ("", "b"): 1, ("a", "b"): 2, ("b", "a"): 1}
