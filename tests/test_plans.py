@@ -56,3 +56,11 @@ def test_no_python_in_the_row_path(spark, job):
     for df in result if isinstance(result, tuple) else (result,):
         plan = _plan(df)
         assert not any(node in plan for node in PYTHON_NODES), plan
+
+
+def test_scans_read_only_needed_columns_and_push_filters(spark):
+    folder = oracle.data_dir("sf0.01")
+    window_plan = _plan(purchases.purchase_window_totals(spark, folder))
+    assert "ReadSchema: struct<purchase_id:bigint,sold_at:string,product:string,amount:int>" in window_plan
+    between_plan = _plan(people.person_age_between(spark, folder))
+    assert "GreaterThanOrEqual(age,20)" in between_plan and "LessThanOrEqual(age,30)" in between_plan
