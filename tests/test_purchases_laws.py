@@ -49,3 +49,17 @@ def test_merge_rerun_leaves_table_unchanged(spark):
     assert Counter(tuple(r) for r in read_versioned(spark, report).collect()) == before
     want = oracle.rows_of_duck(oracle.duck(folder), purchases.PURCHASE_DAILY_STORE_TOTALS_SQL)
     oracle.assert_same_multiset(oracle.rows_of_spark(read_versioned(spark, report)), want)
+
+
+def test_merge_resumes_after_a_stop(spark):
+    import datetime as dt
+
+    folder = oracle.data_dir("odd")
+    p = spark.read.parquet(f"{folder}/purchases.parquet")
+    report = fresh_path(spark, "merge_resume")
+    # The first run stops after the first days have arrived.
+    early = p.where(F.col("received_at") < F.lit(dt.datetime(2024, 3, 10)).cast("timestamp_ntz"))
+    purchases.merge_by_arrival_day(spark, early, report)
+    final = purchases.merge_by_arrival_day(spark, p, report)
+    want = oracle.rows_of_duck(oracle.duck(folder), purchases.PURCHASE_DAILY_STORE_TOTALS_SQL)
+    oracle.assert_same_multiset(oracle.rows_of_spark(final), want)
