@@ -19,6 +19,7 @@ from tablekit.functions import epoch_date, strict_utc_date, strict_utc_timestamp
 from tablekit.operators.ranking import rank_by, row_number_within
 from tablekit.session import fresh_path, read_table
 from tablekit.sources import inline_table, read_versioned, write_snapshot, write_versioned
+from tablekit.sources.tables import path_exists
 
 SALE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -157,6 +158,10 @@ FROM p GROUP BY 1, 2
 """
 
 REPORT_SCHEMA = "sale_date date, store string, purchases bigint, units bigint, revenue bigint"
+LEDGER_SCHEMA = (
+    "purchase_id bigint, sold_at string, store string, amount int, price int, batch long, "
+    "attempt string, sale_date date"
+)
 
 
 def merge_batch(
@@ -194,8 +199,9 @@ def merge_batch(
     # A copy carries its original's sale time, so earlier counts of this batch's
     # purchases can only sit in the ledger partitions of this batch's sale dates.
     dates = sorted(r[0] for r in fresh.select("sale_date").distinct().collect())
-    if done:
-        seen = spark.read.parquet(ledger_path).where(
+    ledger = spark.read.schema(LEDGER_SCHEMA)
+    if done and path_exists(spark, ledger_path):
+        seen = ledger.parquet(ledger_path).where(
             F.col("sale_date").isin(dates) & F.col("batch").isin(sorted(done))
         )
         fresh = fresh.join(seen.select("sale_date", "purchase_id"), ["sale_date", "purchase_id"], "left_anti")
@@ -204,9 +210,12 @@ def merge_batch(
         "append"
     ).partitionBy("sale_date").parquet(ledger_path)
     arrived.unpersist()
-    counted = spark.read.parquet(ledger_path).where(
-        F.col("sale_date").isin(dates) & (F.col("batch") == batch) & (F.col("attempt") == attempt)
-    )
+    if path_exists(spark, ledger_path):
+        counted = ledger.parquet(ledger_path).where(
+            F.col("sale_date").isin(dates) & (F.col("batch") == batch) & (F.col("attempt") == attempt)
+        )
+    else:
+        counted = spark.createDataFrame([], LEDGER_SCHEMA)
     delta = daily_store_totals(counted)
     current = read_versioned(spark, report, REPORT_SCHEMA)
     keys = ["sale_date", "store"]

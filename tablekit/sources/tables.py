@@ -224,3 +224,9 @@ def compact_changes(spark: SparkSession, table: str, schema: str, keys: list[str
     finally:
         out.close()
     return upto
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any storage Spark can reach."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))

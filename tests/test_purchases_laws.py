@@ -63,3 +63,18 @@ def test_merge_resumes_after_a_stop(spark):
     final = purchases.merge_by_arrival_day(spark, p, report)
     want = oracle.rows_of_duck(oracle.duck(folder), purchases.PURCHASE_DAILY_STORE_TOTALS_SQL)
     oracle.assert_same_multiset(oracle.rows_of_spark(final), want)
+
+
+def test_merge_batch_with_no_readable_sale(spark):
+    import datetime as dt
+
+    # Made-up batches: the first holds only unreadable sale times.
+    rows = [
+        (1, "N/A", "s1", "pen", 1, 2, dt.datetime(2024, 3, 1, 9)),
+        (2, "2024-03-01 10:00:00", "s1", "pen", 3, 2, dt.datetime(2024, 3, 2, 9)),
+        (2, "2024-03-01 10:00:00", "s1", "pen", 3, 2, dt.datetime(2024, 3, 2, 9)),
+    ]
+    df = spark.createDataFrame(rows, "purchase_id long, sold_at string, store string, product string, amount int, price int, received_at timestamp_ntz")
+    report = fresh_path(spark, "merge_empty")
+    got = [tuple(r) for r in purchases.merge_by_arrival_day(spark, df, report).collect()]
+    assert got == [(dt.date(2024, 3, 1), "s1", 1, 3, 6)]
