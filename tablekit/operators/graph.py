@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.session import work_root
+
 
 def reciprocal_pairs(edges: DataFrame, src: str = "name", dst: str = "friend") -> DataFrame:
     """Unordered pairs of different vertices joined by edges in both directions.
@@ -61,50 +63,53 @@ def connected_components(
     name: str = "name",
     src: str = "name",
     dst: str = "friend",
-    max_rounds: int = 200,
 ) -> DataFrame:
-    """Undirected components, each named by its smallest vertex (code-point order).
+    """Undirected components, each named by its smallest vertex, as (name, component).
 
-    Every vertex holds a label, at first itself.  Each round it takes the
-    smallest label among itself and its neighbours (hooking), then the label of
-    its label (shortcutting), which halves chains so the rounds grow with the
-    logarithm of a component's depth rather than its diameter.  A label is always
-    a vertex of the same component and never grows, so at the fixed point every
-    vertex holds its component's smallest vertex.  A large component makes its
-    minimum a hot join key; adaptive execution splits that skewed partition.  Each
-    round's labels are checkpointed to the shared work folder, which cuts the
-    lineage and lets a lost executor recompute one round only.
-    """
-    spark = vertices.sparkSession
-    from tablekit.session import work_root
+    Every vertex points to a parent, at first itself.  In each round every vertex
+    offers its grandparent to its neighbours and to their parents, and each takes the
+    smallest offer.  Hooking parents as well as vertices joins whole trees at once, so
+    the rounds grow with the logarithm of a component's size, also for long chains.
+    Parents are always vertices of the same component and never grow; the loop ends
+    only when a round changes nothing, which is when every vertex points to its
+    component's smallest vertex.
 
-    work_root(spark)
+    A large component makes its minimum a hot key.  Offers are combined before the
+    shuffle, and adaptive execution splits the skewed side of the joins.  Each round's
+    parents are checkpointed to the shared work folder, which cuts the lineage.
+    """
+    work_root(vertices.sparkSession)
     e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    und = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    und = und.checkpoint(eager=True)
-    verts = (
+    links = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint()
+    parents = (
         vertices.select(F.col(name).alias("n"))
-        .unionByName(und.select(F.col("u").alias("n")))
+        .unionByName(links.select(F.col("u").alias("n")))
         .distinct()
+        .select("n", F.col("n").alias("p"))
     )
-    labels = verts.select("n", F.col("n").alias("c")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    if links.isEmpty():
+        return parents.select(F.col("n").alias("name"), F.col("p").alias("component"))
+    # Vertices without an edge keep themselves and stay out of the rounds.
+    tree = links.select(F.col("u").alias("n")).distinct().select("n", F.col("n").alias("p"))
+    while True:
+        above = tree.select(F.col("n").alias("p"), F.col("p").alias("g"))
+        grand = tree.join(above, "p").select("n", "p", "g")
         offers = (
-            und.join(labels, und["u"] == labels["n"])
-            .groupBy(und["v"].alias("n"))
-            .agg(F.min("c").alias("offer"))
+            links.join(grand.select(F.col("n").alias("u"), "g"), "u")
+            .groupBy(F.col("v").alias("n"))
+            .agg(F.min("g").alias("offer"))
         )
-        hooked = labels.join(offers, "n", "left").select(
-            "n", F.least(F.col("c"), F.coalesce(F.col("offer"), F.col("c"))).alias("c")
+        hooked = grand.join(offers, "n").select("n", "p", F.least("g", "offer").alias("best"))
+        lifted = hooked.groupBy(F.col("p").alias("n")).agg(F.min("best").alias("lift"))
+        moved = (
+            hooked.join(lifted, "n", "left")
+            .select("n", F.least("best", "lift").alias("p"), F.col("p").alias("old"))
+            .checkpoint()
         )
-        parent = hooked.select(F.col("n").alias("p"), F.col("c").alias("pc"))
-        jumped = (
-            hooked.join(parent, hooked["c"] == parent["p"], "left")
-            .select("n", F.least(F.col("c"), F.coalesce(F.col("pc"), F.col("c"))).alias("c"))
-            .checkpoint(eager=True)
-        )
-        moved = jumped.join(labels.withColumnRenamed("c", "old"), "n").where(F.col("c") != F.col("old"))
-        labels = jumped
-        if moved.isEmpty():
+        tree = moved.select("n", "p")
+        if moved.where(F.col("p") != F.col("old")).isEmpty():
             break
-    return labels.select(F.col("n").alias("name"), F.col("c").alias("component"))
+    found = tree.select("n", F.col("p").alias("found"))
+    return parents.join(found, "n", "left").select(
+        F.col("n").alias("name"), F.coalesce("found", "p").alias("component")
+    )

@@ -1,9 +1,11 @@
 """Friend components against union-find; token sketches against exact counts."""
 
+import random
 from collections import Counter
 
 import pytest
 
+from tablekit.operators.graph import connected_components
 from tablekit.plans import friends, prose
 from tests import brute, oracle
 
@@ -35,6 +37,15 @@ def test_components_match_union_find(spark, scale):
     assert got == want
 
 
+def test_long_shuffled_chain_is_one_component(spark):
+    order = list(range(1500))
+    random.Random(5).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:], strict=False)), "a long, b long")
+    lone = spark.createDataFrame([(7000,), (3,)], "name long")
+    got = {r.name: r.component for r in connected_components(lone, chain, src="a", dst="b").collect()}
+    assert got == dict.fromkeys(order, 0) | {7000: 7000}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_frequent_words_bounds(spark, scale):
     folder = oracle.data_dir(scale)
