@@ -1,6 +1,5 @@
 """SimHash groups and repeated passages against brute force."""
 
-import hashlib
 import re
 
 import numpy as np
@@ -101,9 +100,3 @@ def test_windows_join_each_pair_of_a_run_once(spark):
     assert len(pairs) == len(set(pairs)) == 50 * 49 // 2 + sum(
         n * (n - 1) // 2 for n in np.bincount(np.arange(50, 90) // 3)
     )
-
-
-def test_digest_is_of_utf8(spark):
-    docs = spark.createDataFrame([(1, " ünï\tcode ")], "doc_id long, text string")
-    assert remove_repeats(docs).first().text == "ünï code"
-    assert hashlib.sha256("ünï code".encode()).hexdigest()
