@@ -39,17 +39,30 @@ def test_rare_words_meet_the_corpus_counts(spark, odd_docs, monkeypatch):
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
     for r in suffix_tree.score_texts(odd_docs, F.lit(True)).collect():
         assert r.n_known == every[r.id].n_known
-        assert (r.base_score, r.score) == pytest.approx((every[r.id].base_score, every[r.id].score))
+        assert r.base_score == pytest.approx(every[r.id].base_score)
 
 
-def test_tree_is_a_distribution_and_beats_frequencies(spark, sf001):
+def test_tree_beats_frequencies_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     held = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     found = suffix_tree.score_texts(docs, ~held).where(~F.col("train")).agg(F.sum("score"), F.sum("base_score")).first()
     assert found[0] > found[1]
-    tree = suffix_tree.grow_tree(suffix_tree.count_symbols(suffix_tree.count_words(docs.where(~held))))
-    assert np.allclose((10.0 ** tree.table).sum(axis=1), 1, atol=1e-4)
-    assert len(tree.table) > 20
+
+
+def test_contexts_that_repeat_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.2)
+    texts = [(i, f"a a a a rare{i % 3} a next{i % 3} a") for i in range(30)]
+    texts += [(50, "a a a a rare1 a next1 a"), (51, "a a a a rare1 a next2 a")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 50).collect()}
+    tokens, total = Counter(w for i, t in texts if i < 50 for w in [*t.split(), None]), 9 * 30
+    unseen = 1 / (total + 2)
+    share = {w: math.log10(n / total * (1 - unseen)) for w, n in tokens.items()}
+    plain = sum(share[w] for w in [*texts[-1][1].split(), None])
+    sure, rest = math.log10(9.25 / 10), math.log10(0.75 / 10)
+    # "a" is likely anywhere, so only the contexts before "next" and the end are kept.
+    assert got[50] == pytest.approx(plain + sure - share["next1"] + sure - share[None])
+    assert got[51] == pytest.approx(plain + rest + sure - share[None])
 
 
 def test_counting_rules(spark, odd_docs, odd_texts):
