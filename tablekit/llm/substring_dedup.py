@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tablekit.llm import words
 from tablekit.session import read_table
 
-GRAM = 5
-_GROUP_BYTES = 6 << 20
+GRAM = 4
+_GROUP_BYTES = 10 << 20
 
 
 def _leftmost_smallest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -34,6 +34,16 @@ def _lists(values: np.ndarray, starts: np.ndarray, kind: pa.DataType) -> pa.List
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values, kind))
 
 
+def _others(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """All but the first value of each list; null where there is one only."""
+    size = np.diff(np.append(starts, len(values)))
+    rest = np.ones(len(values), dtype=bool)
+    rest[starts] = False
+    ends = np.concatenate([[0], np.cumsum(size - 1)]).astype(np.int32)
+    alone = pa.array(np.append(size == 1, False))
+    return pa.ListArray.from_arrays(pa.array(ends, mask=alone.to_numpy(zero_copy_only=False)), pa.array(values[rest], pa.int64()))
+
+
 def _packed(start: np.ndarray, count: np.ndarray) -> np.ndarray:
     """First window and number of windows in one integer."""
     return (start.astype(np.int64) << 32) | count
@@ -84,11 +94,17 @@ def _seeds(texts: list[bytes], rank: np.ndarray, length: int) -> Iterator[tuple]
     content, doc, begin, size, first = (x[keep] for x in (content, doc, begin, size, first))
     lead = np.ones(len(doc), dtype=bool)
     lead[1:] = (content[1:] != content[:-1]) | (doc[1:] != doc[:-1])
+    # In text order again: rows of one text stand together and shrink when compressed.
     heads = np.flatnonzero(lead)
+    repeats = np.diff(np.append(heads, len(doc)))
+    order = np.argsort(first[heads], kind="stable")
+    heads, repeats = heads[order], repeats[order]
+    starts = np.cumsum(repeats) - repeats
+    begin = begin[np.arange(len(doc)) - np.repeat(starts - heads, repeats)]
     size, first = size[heads], first[heads]
     at = np.cumsum(size) - size
     each = np.arange(size.sum()) - np.repeat(at - first, size)
-    yield doc[heads], grams[anchor[first]], begin, heads, windows[each].astype(np.uint32).view(np.int32), at
+    yield doc[heads], grams[anchor[first]], begin, starts, windows[each].astype(np.uint32).view(np.int32), at
 
 
 def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
@@ -103,7 +119,7 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "id", "version", "starts", "windows"]
+        names = ["key", "id", "version", "start", "windows", "more"]
         for batch in batches:
             texts = words.as_bytes(batch.column(2))
             _, rank = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)
@@ -118,8 +134,9 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
                         pa.array(anchors.view(np.int64)),
                         batch.column(0).take(pa.array(doc + low)),
                         pa.array(version[doc + low]),
-                        _lists(begin, heads, pa.int64()),
+                        pa.array(begin[heads].astype(np.int32)),
                         _lists(windows, at, pa.int32()),
+                        _others(begin, heads),
                     ],
                     names=names,
                 )
@@ -129,11 +146,12 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
                 doc = owner[heads] + low
                 yield pa.record_batch(
                     [
-                        pa.array(words.mixed(version[doc].view(np.uint64) + doc.astype(np.uint64)).view(np.int64)),
+                        pa.array(words.mixed(version[doc].astype(np.uint64) + doc.astype(np.uint64)).view(np.int64)),
                         batch.column(0).take(pa.array(doc)),
                         pa.array(version[doc]),
-                        _lists(spans, heads, pa.int64()),
+                        pa.nulls(len(doc), pa.int32()),
                         pa.nulls(len(doc), pa.list_(pa.int32())),
+                        _lists(spans, heads, pa.int64()),
                     ],
                     names=names,
                 )
@@ -141,21 +159,23 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
     kind = docs.schema[id_col].dataType.simpleString()
     seeds = (
         docs.where(F.col(id_col).isNotNull())
-        .select(F.col(id_col), F.xxhash64(text_col), F.col(text_col))
-        .mapInArrow(scan, f"key long, id {kind}, version long, starts array<long>, windows array<int>")
+        .select(F.col(id_col), F.hash(text_col), F.col(text_col))
+        .mapInArrow(scan, f"key long, id {kind}, version int, start int, windows array<int>, more array<long>")
     )
     same_anchor = Window.partitionBy("key")
     owner = F.when(F.col("windows").isNotNull(), F.col("id"))
     met = seeds.withColumns({"low": F.min(owner).over(same_anchor), "high": F.max(owner).over(same_anchor)}).where(
         F.col("windows").isNull() | (F.col("low") < F.col("high"))
     )
-    single = met.select("key", "id", "version", "starts", F.posexplode_outer("windows").alias("nth", "window"))
+    single = met.select("key", "id", "version", "start", "more", F.posexplode_outer("windows").alias("nth", "window"))
     earliest = F.min("id").over(Window.partitionBy("key", "window"))
-    begun = F.transform("starts", lambda s: F.shiftleft(s + F.col("nth"), 32) + 1)
+    first = F.array(F.col("start").cast("long"))
+    starts = F.when(F.col("more").isNull(), first).otherwise(F.concat(first, "more"))
+    begun = F.transform(starts, lambda s: F.shiftleft(s + F.col("nth"), 32) + 1)
     return (
         single.withColumn("earliest", earliest)
         .where(F.col("window").isNull() | (F.col("earliest") < F.col("id")))
-        .select("id", "version", F.when(F.col("window").isNull(), F.col("starts")).otherwise(begun).alias("spans"))
+        .select("id", "version", F.when(F.col("window").isNull(), F.col("more")).otherwise(begun).alias("spans"))
         .groupBy("id", "version")
         .agg(F.flatten(F.collect_list("spans")).alias("spans"))
     )
@@ -177,7 +197,7 @@ def remove_repeats(
     spans = repeated_windows(docs, length, id_col, text_col)
     added = {"n_words", "n_removed"}
     others = [c for c in docs.columns if c != text_col and c not in added]
-    marked = docs.select(*[F.col(c) for c in others], text_col, F.xxhash64(text_col).alias("__version")).join(
+    marked = docs.select(*[F.col(c) for c in others], text_col, F.hash(text_col).alias("__version")).join(
         spans.select(F.col("id").alias("__id"), F.col("version").alias("__v"), F.col("spans").alias("__spans")),
         (F.col(id_col) == F.col("__id")) & (F.col("__version") == F.col("__v")),
         "left",
