@@ -18,15 +18,16 @@ def kmeans_fixed_point(
     k: int = 5,
     seed: int = 7,
     id_col: str = "id",
-    max_rounds: int = 100,
+    max_rounds: int = 1000,
 ) -> DataFrame:
     """Cluster rows into ``k`` groups and return ``id``, ``cluster`` and ``distance``.
 
     Spark ML's k-means (k-means|| start) gives the initial centres; Lloyd rounds
     then continue until assignments stop changing, so every centre is exactly the
     mean of its members and every point is nearest to its own centre.  A round is
-    one pass with the ``k`` centres as literals and a grouped mean; an emptied
-    cluster is reseeded at the point farthest from its centre.
+    one pass with the ``k`` centres as literals and a grouped mean; emptied
+    clusters are reseeded at the points farthest from their centres.  Raises if rows
+    still change cluster after ``max_rounds``.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -56,26 +57,29 @@ def kmeans_fixed_point(
     previous = None
     for _ in range(max_rounds):
         cluster, dist2 = assign(centres)
-        assigned = pts.select("*", cluster.alias("cluster"), dist2.alias("_tk_d2"))
+        moved = cluster != assign(previous)[0] if previous else F.lit(True)
+        assigned = pts.select("*", cluster.alias("cluster"), dist2.alias("_tk_d2"), moved.alias("_tk_moved"))
         stats = assigned.groupBy("cluster").agg(
-            *[F.avg(c).alias(c) for c in cols], F.count(F.lit(1)).alias("_tk_n")
+            *[F.avg(c).alias(c) for c in cols], F.count_if("_tk_moved").alias("_tk_moves")
         ).collect()
         means = {r.cluster: [float(r[c]) for c in cols] for r in stats}
-        if len(means) < len(centres):
-            far = assigned.orderBy(F.desc("_tk_d2")).select(*cols).first()
-            for i in range(len(centres)):
-                if i not in means:
-                    means[i] = [float(far[c]) for c in cols]
-                    break
-        new = [means.get(i, centres[i]) for i in range(len(centres))]
-        if new == centres or new == previous:
-            centres = new
+        empty = [i for i in range(len(centres)) if i not in means]
+        if empty and stats:
+            far = assigned.select("_tk_d2", *cols).distinct().orderBy(F.desc("_tk_d2"), *cols).limit(len(empty)).collect()
+            far = [r for r in far if r["_tk_d2"] > 0]  # fewer different points than clusters leave some empty
+            means |= {i: [float(r[c]) for c in cols] for i, r in zip(empty, far)}
+            empty = far
+        settled = not empty and not any(r["_tk_moves"] for r in stats)
+        previous, centres = centres, [means.get(i, c) for i, c in enumerate(centres)]
+        if settled:
             break
-        previous, centres = centres, new
+    else:
+        pts.unpersist()
+        raise RuntimeError(f"clusters still change after {max_rounds} rounds")
     cluster, dist2 = assign(centres)
-    return pts.select(
-        id_col, cluster.cast("int").alias("cluster"), F.sqrt(dist2).alias("distance")
-    )
+    result = pts.select(id_col, cluster.cast("int").alias("cluster"), F.sqrt(dist2).alias("distance"))
+    pts.unpersist()
+    return result
 
 
 def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol: float):
@@ -127,8 +131,8 @@ def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol
         step = np.linalg.solve(h, g)
         w = w - step
         if np.abs(step).max() < tol:
-            break
-    return w
+            return w
+    raise RuntimeError(f"weights still change after {max_iter} steps")
 
 
 def logistic_weights(
@@ -139,6 +143,7 @@ def logistic_weights(
     l2: float,
     tol: float = 1e-12,
     max_iter: int = 100,
+    max_levels: int = 1000,
 ) -> DataFrame:
     """Fit L2-regularised logistic regression; return one row per feature weight.
 
@@ -147,7 +152,9 @@ def logistic_weights(
     mean and population standard deviation; each observed categorical value becomes
     a 0/1 indicator named ``field=value``.  The design rows are persisted once and
     solved by distributed Newton steps (see ``_newton_logistic``); only partial
-    sums with one row per partition reach the driver.
+    sums with one row per partition reach the driver.  Raises if the categorical fields
+    have more than ``max_levels`` different values, as the solved system grows with
+    their square, or if the steps do not converge.
     """
     from pyspark.storagelevel import StorageLevel
 
@@ -159,7 +166,10 @@ def logistic_weights(
         F.explode(F.array(*[F.struct(F.lit(c).alias("f"), F.col(c).cast("string").alias("v")) for c in categorical])).alias("p")
     ).select("p.f", "p.v").where(F.col("v").isNotNull()).distinct()
     levels: dict[str, list[str]] = {c: [] for c in categorical}
-    for r in pairs.collect():
+    found = pairs.limit(max_levels + 1).collect()
+    if len(found) > max_levels:
+        raise ValueError(f"categorical fields have over {max_levels} different values")
+    for r in found:
         levels[r.f].append(r.v)
     levels = {c: sorted(v) for c, v in levels.items()}
     feats, names = [], []

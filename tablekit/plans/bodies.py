@@ -14,18 +14,13 @@ def _bodies(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "bodies")
 
 
-def _exact_sum(c: str):
-    """Sum of one-decimal sizes, exact as decimal then cast, so order does not matter."""
-    return F.sum(F.col(c).cast("decimal(20,1)")).cast("double")
-
-
 def body_color_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per colour as stored: ids and the sums of width, height and depth."""
     return _bodies(spark, folder).groupBy(F.col("color").alias("group")).agg(
         F.count("id").alias("count_id"),
-        _exact_sum("width").alias("sum_width"),
-        _exact_sum("height").alias("sum_height"),
-        _exact_sum("depth").alias("sum_depth"),
+        F.sum("width").alias("sum_width"),
+        F.sum("height").alias("sum_height"),
+        F.sum("depth").alias("sum_depth"),
     )
 
 

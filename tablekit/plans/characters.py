@@ -35,7 +35,7 @@ def character_records(lines: DataFrame) -> DataFrame:
     a file read, without staging files.
     """
     body = lines.where(F.col("line_no") != 1)
-    parsed = F.from_csv(F.col("value"), CHARACTER, {"sep": ";", "quote": '"'})
+    parsed = F.from_csv(F.col("value"), CHARACTER, {"sep": ";", "quote": '"', "escape": '"'})
     return body.select(parsed.alias("r")).select("r.*")
 
 

@@ -17,8 +17,8 @@ from tablekit.sources import (
     read_csv_inferred,
     read_csv_raw,
     read_json_lines,
+    read_parquet_folder,
     read_text_folder,
-    read_versioned,
     write_snapshot,
 )
 
@@ -26,17 +26,18 @@ PERSON = "name string, age int, job string"
 
 
 def csv_to_parquet(
-    spark: SparkSession, csv_folder: str, target: str, schema: str = PERSON, files: int | None = 1
+    spark: SparkSession, csv_folder: str, target: str, schema: str = PERSON, files: int | None = None
 ) -> DataFrame:
     """Load headerless CSV with a declared schema, save it as Parquet, read it back.
 
     The target is a versioned table: the new rows replace its content through a
     commit, so a rerun, or a rerun after a stop midway, leaves exactly one copy
-    visible.  ``files`` sets the number of data files (one by default).
+    visible.  Tasks write their files in parallel, or ``files`` sets their number; all
+    Parquet files of the new version are read back through a pattern.
     """
     rows = read_csv_declared(spark, csv_folder, schema)
-    write_snapshot(rows, target, files=files)
-    return read_versioned(spark, target)
+    version = write_snapshot(rows, target, files=files)
+    return read_parquet_folder(spark, f"{version}/*.parquet")
 
 
 def csv_infer_named(spark: SparkSession, csv_folder: str, names: tuple[str, ...] = ("name", "age", "job")) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.storagelevel import StorageLevel
 from tablekit.functions import epoch_date, strict_utc_date, strict_utc_timestamp, utc_today
 from tablekit.operators.ranking import rank_by, row_number_within
 from tablekit.session import fresh_path, read_table
-from tablekit.sources import inline_table, read_versioned, write_snapshot, write_versioned
-from tablekit.sources.tables import path_exists
+from tablekit.sources import inline_table, read_versioned, write_snapshot
+from tablekit.sources.tables import commit_folder, committed_folders
 
 SALE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -66,10 +66,6 @@ def _sale_date() -> Column:
     return epoch_date(F.unix_seconds(F.col(SALE_TS)))
 
 
-def _add_nullable(a: Column, b: Column) -> Column:
-    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
-
-
 # --- windows and daily reports ------------------------------------------------------
 
 
@@ -158,101 +154,74 @@ FROM p GROUP BY 1, 2
 """
 
 REPORT_SCHEMA = "sale_date date, store string, purchases bigint, units bigint, revenue bigint"
-LEDGER_SCHEMA = (
-    "purchase_id bigint, sold_at string, store string, amount int, price int, batch long, "
-    "attempt string, sale_date date"
-)
+LEDGER_SCHEMA = "purchase_id bigint, sale_date date"
 
 
-def merge_batch(
-    spark: SparkSession,
-    batch_rows: DataFrame,
-    report: str,
-    batch: int,
-    committed: set[int] | None = None,
-) -> bool:
-    """Upsert one batch of arrived purchases into the daily report table.
-
-    Purchases already counted in an earlier batch (a late redelivery) are removed
-    by an anti join against the ledger of counted purchases, and the batch's own
-    counted purchases are appended to that ledger.  The ledger is partitioned by
-    sale date: a copy carries its original's sale time, so a batch reads only the
-    ledger partitions of its own sale dates, however long the history grows.  New
-    (sale_date, store) rows are inserted and changed ones replaced.  A batch id
-    already committed is skipped, so rerunning a batch leaves the table
-    unchanged; ledger rows of a batch that never committed are ignored.  ``committed`` may pass the known committed ids.
-    """
-    from tablekit.sources.tables import committed_batches
+def merge_batch(spark: SparkSession, batch_rows: DataFrame, report: str) -> bool:
+    """Add a batch of arrived purchases to the daily report; False if it holds nothing new.
 
-    done = committed_batches(spark, report) if committed is None else committed
-    if batch in done:
-        return False
-    ledger_path = f"{report}/_ledger"
-    cols = ["purchase_id", "sold_at", "store", "amount", "price"]
-    arrived = once_per_purchase(with_sale_time(batch_rows.select(*cols))).drop(SALE_TS)
-    # One batch of arrivals is read twice (its dates, then the ledger write), so
-    # it is kept in storage for the length of this call.
-    arrived = arrived.withColumn("sale_date", strict_utc_date(F.col("sold_at"))).persist(
-        StorageLevel.MEMORY_AND_DISK
+    A purchase counts once, however often and in whatever batches it arrives: an anti join
+    against the ledger of counted purchases removes the others, so a repeated batch changes
+    nothing.  The ledger holds ids sorted by sale date.  A copy carries its original's sale time,
+    so only the ledger's row groups of this batch's sale dates are read.
+
+    Each batch writes its own ids and its own additions to the report's (sale_date, store)
+    rows, and one marker makes both current.  If another writer commits first, the batch is
+    counted anew against the ledger as it then is.
+    """
+    arrived = (
+        once_per_purchase(with_sale_time(batch_rows.select("purchase_id", "sold_at", "store", "amount", "price")))
+        .withColumn("sale_date", strict_utc_date(F.col("sold_at")))
+        .drop(SALE_TS)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    fresh = arrived
-    # A copy carries its original's sale time, so earlier counts of this batch's
-    # purchases can only sit in the ledger partitions of this batch's sale dates.
-    dates = sorted(r[0] for r in fresh.select("sale_date").distinct().collect())
-    ledger = spark.read.schema(LEDGER_SCHEMA)
-    if done and path_exists(spark, ledger_path):
-        seen = ledger.parquet(ledger_path).where(
-            F.col("sale_date").isin(dates) & F.col("batch").isin(sorted(done))
-        )
-        fresh = fresh.join(seen.select("sale_date", "purchase_id"), ["sale_date", "purchase_id"], "left_anti")
-    attempt = uuid.uuid4().hex
-    fresh.select(*cols, "sale_date", F.lit(batch).cast("long").alias("batch"), F.lit(attempt).alias("attempt")).write.mode(
-        "append"
-    ).partitionBy("sale_date").parquet(ledger_path)
-    arrived.unpersist()
-    if path_exists(spark, ledger_path):
-        counted = ledger.parquet(ledger_path).where(
-            F.col("sale_date").isin(dates) & (F.col("batch") == batch) & (F.col("attempt") == attempt)
-        )
-    else:
-        counted = spark.createDataFrame([], LEDGER_SCHEMA)
-    delta = daily_store_totals(counted)
-    current = read_versioned(spark, report, REPORT_SCHEMA)
-    keys = ["sale_date", "store"]
+    try:
+        dates = [r[0] for r in arrived.select("sale_date").distinct().collect()]
+        while dates:
+            folders = committed_folders(spark, report)
+            fresh = arrived
+            if folders:
+                ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{folder}/ledger" for folder in folders.values()])
+                earlier = ledger.where(F.col("sale_date").isin(dates))
+                fresh = arrived.join(earlier, ["purchase_id", "sale_date"], "left_anti")
+                if fresh.isEmpty():
+                    break
+            batch = max(folders, default=0) + 1
+            folder = f"{report}/v{batch:020d}-{uuid.uuid4().hex}"
+            fresh.select("purchase_id", "sale_date").sortWithinPartitions("sale_date").write.parquet(f"{folder}/ledger")
+            daily_store_totals(fresh).write.parquet(f"{folder}/added")
+            if commit_folder(spark, report, batch, folder):
+                return True
+        return False
+    finally:
+        arrived.unpersist()
+
+
+def read_merged(spark: SparkSession, report: str) -> DataFrame:
+    """The daily report: the sum of what each committed batch added."""
+    folders = committed_folders(spark, report).values()
+    if not folders:
+        return spark.createDataFrame([], REPORT_SCHEMA)
+    added = spark.read.schema(REPORT_SCHEMA).parquet(*[f"{folder}/added" for folder in folders])
     measures = ("purchases", "units", "revenue")
-    d = delta.select(*[F.col(c).alias(f"d_{c}") for c in keys + list(measures)])
-    joined = current.join(d, [current[k].eqNullSafe(d[f"d_{k}"]) for k in keys], "full_outer")
-    merged = joined.select(
-        *[F.coalesce(F.col(k), F.col(f"d_{k}")).alias(k) for k in keys],
-        *[_add_nullable(F.col(c), F.col(f"d_{c}")).alias(c) for c in measures],
-    )
-    ok = write_versioned(merged, report, batch, check=False)
-    if ok:
-        done.add(batch)
-    return ok
+    return added.groupBy("sale_date", "store").agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str) -> DataFrame:
-    """Apply purchases to the report in batches by UTC date of ``received_at``.
+    """Merge purchases into the report in batches by UTC date of ``received_at``.
 
-    Batch ids are the arrival dates as ``yyyymmdd``.  Each batch selects its rows
-    with a range on ``received_at``, which the Parquet scan can use to skip row
-    groups of other days.  The list of days is small (one value per day) and is
-    the only thing brought to the driver.
+    Each batch selects its rows with a range on ``received_at``, which the Parquet scan can
+    use to skip row groups of other days.  A day that has grown since an earlier run adds
+    its new purchases.  The list of days (one value per day) is brought to the driver.
     """
-    from tablekit.sources.tables import committed_batches
-
     day = F.to_date(F.col("received_at"))
-    days = sorted(r[0] for r in purchases.select(day.alias("d")).distinct().collect())
-    done = committed_batches(spark, report)
-    for d in days:
-        batch = d.year * 10000 + d.month * 100 + d.day
+    for d in sorted(r[0] for r in purchases.select(day.alias("d")).distinct().collect()):
         start = dt.datetime(d.year, d.month, d.day)
         arrived = (F.col("received_at") >= F.lit(start).cast("timestamp_ntz")) & (
             F.col("received_at") < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz")
         )
-        merge_batch(spark, purchases.where(arrived), report, batch, done)
-    return read_versioned(spark, report, REPORT_SCHEMA)
+        merge_batch(spark, purchases.where(arrived), report)
+    return read_merged(spark, report)
 
 
 def purchase_daily_totals_merge(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
@@ -271,20 +240,22 @@ FIRST_WEEK = (dt.date(2024, 3, 1), dt.date(2024, 3, 7))
 LAST_WEEK = (dt.date(2024, 3, 25), dt.date(2024, 3, 31))
 
 
-def _products_between(spark: SparkSession, folder: str, days: tuple[dt.date, dt.date]) -> DataFrame:
+def _products_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product sold in either week, with a flag for each; one scan and one shuffle."""
     day = strict_utc_date(F.col("sold_at"))
-    p = _purchases(spark, folder).select("sold_at", "product")
-    return p.where(day.between(F.lit(days[0]), F.lit(days[1]))).select("product")
+    first, last = (day.between(F.lit(a), F.lit(b)) for a, b in (FIRST_WEEK, LAST_WEEK))
+    sold = _purchases(spark, folder).select("product", first.alias("first"), last.alias("last"))
+    return sold.where("first or last").groupBy("product").agg(F.max("first").alias("first"), F.max("last").alias("last"))
 
 
 def purchase_product_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products sold in both the first and the last week of March 2024."""
-    return _products_between(spark, folder, FIRST_WEEK).intersect(_products_between(spark, folder, LAST_WEEK))
+    return _products_by_week(spark, folder).where("first and last").select("product")
 
 
 def purchase_product_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct products of the first week of March 2024 never sold in its last week."""
-    return _products_between(spark, folder, FIRST_WEEK).subtract(_products_between(spark, folder, LAST_WEEK))
+    return _products_by_week(spark, folder).where("first and not last").select("product")
 
 
 _WEEK_SQL = """

@@ -13,7 +13,6 @@ Spark job.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +73,16 @@ def committed_batches(spark: SparkSession, table: str) -> set[int]:
     return set(_markers(spark, table))
 
 
+def committed_folders(spark: SparkSession, table: str) -> dict[int, str]:
+    """The folder of each committed batch, in the order of their ids."""
+    return {batch: _read_text(spark, path) for batch, path in sorted(_markers(spark, table).items())}
+
+
+def commit_folder(spark: SparkSession, table: str, batch: int, folder: str) -> bool:
+    """Make ``folder`` current as the rows of ``batch``; False if that batch is committed already."""
+    return _create_marker(spark, table, batch, folder)
+
+
 def current_version(spark: SparkSession, table: str) -> str | None:
     """Folder of the latest committed version, or None for an empty table."""
     markers = _markers(spark, table)
@@ -98,18 +107,21 @@ def write_versioned(df: DataFrame, table: str, batch: int, check: bool = True) -
     return _create_marker(spark, table, batch, version)
 
 
-def write_snapshot(df: DataFrame, table: str, files: int | None = 1) -> str:
+def write_snapshot(df: DataFrame, table: str, files: int | None = None, format: str = "parquet") -> str:
     """Replace the content of versioned ``table`` with ``df``; return the new version folder.
 
     Nothing is deleted: the rows land in a new version folder and a commit marker
     makes it current, so readers see exactly one copy, and a stop midway leaves
-    the previous content current.  ``files`` sets the data file count (one by
-    default); the repartition keeps upstream work parallel.  ``None`` leaves the
-    partitioning alone.
+    the previous content current.  Versions are numbered in the order of their
+    commits.  ``files`` sets the data file count; by default every task writes its
+    own.  ``format`` names any format that Spark writes.
     """
-    out = df if files is None else df.repartition(files)
-    write_versioned(out, table, time.time_ns() // 1000)
-    return current_version(df.sparkSession, table)
+    spark = df.sparkSession
+    version = f"{table}/s-{uuid.uuid4().hex}"
+    (df if files is None else df.repartition(files)).write.format(format).save(version)
+    while not _create_marker(spark, table, max(_markers(spark, table), default=0) + 1, version):
+        pass  # another writer took that number
+    return version
 
 
 def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
@@ -123,7 +135,7 @@ def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -
 
 
 def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every Parquet file in ``folder``."""
+    """Every Parquet file in ``folder``, or those that match it as a pattern."""
     return spark.read.parquet(folder)
 
 

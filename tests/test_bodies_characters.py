@@ -58,10 +58,42 @@ def test_species_summary(spark):
         assert r.mean_height == pytest.approx(np.mean(hs)) and r.mean_weight == pytest.approx(np.mean(ws))
 
 
-def test_jedi_classifier_beats_chance_on_held_out(spark):
-    rows = characters.character_jedi_classifier(spark, oracle.data_dir("sf0.1")).collect()
+def test_jedi_classifier_learns_what_tells_jedi_apart(spark, tmp_path):
+    # Made-up characters: the tall ones are jedi, but for a few.
+    lines = [("c", 1, "header")] + [
+        ("c", i + 2, f'n{i};{120 + i % 80};{50 + i % 30};"blue";"red";"{"jedi" if (i % 80 > 45) ^ (i % 29 == 0) else "no_jedi"}";"human"')
+        for i in range(1200)
+    ]
+    spark.createDataFrame(lines, "path string, line_no int, value string").write.parquet(f"{tmp_path}/character_lines.parquet")
+    rows = characters.character_jedi_classifier(spark, str(tmp_path)).collect()
     held = [r for r in rows if r.held_out]
-    assert held and all(0.0 <= r.probability <= 1.0 for r in rows)
+    assert len(held) > 100 and all(0.0 <= r.probability <= 1.0 for r in rows)
     accuracy = np.mean([r.label == r.prediction for r in held])
     majority = max(np.mean([r.label for r in held]), 1 - np.mean([r.label for r in held]))
-    assert accuracy >= majority - 0.05
+    assert accuracy > majority + 0.2
+
+
+def test_both_character_readers_agree_on_quotes(spark, tmp_path):
+    header = 'name;"height";"weight";"eyecolor";"haircolor";"jedi";"species"'
+    body = ['"Ann ""Ace"" Lee";170;60;"blue";"red";"jedi";"human"', '"a;b";;;"";"";"no_jedi";"x"']
+    (tmp_path / "c.csv").write_text("\n".join([header, *body]))
+    lines = spark.createDataFrame([("c", i + 1, v) for i, v in enumerate([header, *body])], "path string, line_no int, value string")
+    rows = {tuple(r) for r in characters.character_records(lines).collect()}
+    assert rows == {tuple(r) for r in characters.load_character_files(spark, str(tmp_path)).collect()}
+    assert 'Ann "Ace" Lee' in {r[0] for r in rows}
+
+
+def test_friend_lists_are_attached_by_name(spark):
+    folder = oracle.data_dir("odd")
+    friends = {r["name"]: r["friends"] for r in brute.table(folder, "friendships")}
+    got = Counter(tuple(r) for r in characters.character_friend_lists(spark, folder).collect())
+    want = Counter((c[0], c[6], c[5], friends[c[0]]) for c in brute.characters(folder) if c[0] in friends)
+    assert got == want
+    assert want
+
+
+def test_sizes_are_summed_as_stored(spark, tmp_path):
+    rows = [(1, 1.25, 0.01, None, "wood", "red"), (2, 1.25, 0.02, 3.333, "wood", "red")]
+    spark.createDataFrame(rows, "id long, width double, height double, depth double, material string, color string").write.parquet(f"{tmp_path}/bodies.parquet")
+    found = bodies.body_color_summary(spark, str(tmp_path)).first()
+    assert tuple(found)[1:] == (2, pytest.approx(2.5), pytest.approx(0.03), pytest.approx(3.333))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tablekit.plans import purchases
 from tablekit.session import fresh_path
-from tablekit.sources import read_versioned
 from tests import brute, oracle
 
 
@@ -42,13 +41,29 @@ def test_merge_rerun_leaves_table_unchanged(spark):
     report = fresh_path(spark, "merge_test")
     final = purchases.merge_by_arrival_day(spark, p, report)
     before = Counter(tuple(r) for r in final.collect())
-    day = F.to_date("received_at")
-    first = p.select(day.alias("d")).distinct().orderBy("d").first().d
-    batch = first.year * 10000 + first.month * 100 + first.day
-    assert purchases.merge_batch(spark, p.where(day == F.lit(first)), report, batch) is False
-    assert Counter(tuple(r) for r in read_versioned(spark, report).collect()) == before
+    assert purchases.merge_batch(spark, p, report) is False
+    assert Counter(tuple(r) for r in purchases.read_merged(spark, report).collect()) == before
     want = oracle.rows_of_duck(oracle.duck(folder), purchases.PURCHASE_DAILY_STORE_TOTALS_SQL)
-    oracle.assert_same_multiset(oracle.rows_of_spark(read_versioned(spark, report)), want)
+    oracle.assert_same_multiset(oracle.rows_of_spark(final), want)
+
+
+def test_merge_takes_days_in_any_order_and_days_that_grow(spark):
+    folder = oracle.data_dir("odd")
+    p = spark.read.parquet(f"{folder}/purchases.parquet")
+    report = fresh_path(spark, "merge_order")
+    late = F.dayofmonth("received_at") > 12
+    half = F.col("purchase_id") % 2 == 0
+    for part in (late & half, late & ~half, ~late & ~half, ~late):
+        purchases.merge_batch(spark, p.where(part), report)
+    want = oracle.rows_of_duck(oracle.duck(folder), purchases.PURCHASE_DAILY_STORE_TOTALS_SQL)
+    oracle.assert_same_multiset(oracle.rows_of_spark(purchases.read_merged(spark, report)), want)
+
+
+@pytest.mark.parametrize("job", [purchases.purchase_product_overlap, purchases.purchase_product_dropped])
+def test_week_comparison_scans_once_and_sums_before_the_shuffle(spark, job):
+    plan = job(spark, oracle.data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 1
+    assert plan.count("partial_max") > 0 and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_merge_resumes_after_a_stop(spark):

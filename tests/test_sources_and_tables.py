@@ -114,3 +114,25 @@ def test_parquet_glob_reads_every_matching_file(spark):
         spark.range(part * 10, part * 10 + 4).write.parquet(f"{root}/day={part}/x")
     got = sorted(r.id for r in read_parquet_folder(spark, f"{root}/day=*/x").collect())
     assert got == [0, 1, 2, 3, 10, 11, 12, 13, 20, 21, 22, 23]
+
+
+def test_json_lines_that_are_not_one_object(spark, tmp_path):
+    # Made-up lines: only the first two are valid.
+    lines = ['{"name":"a","age":1}', ' {"name":"b"} ', "{'name':'single'}", '{"name":"trail","age":2} junk', '{"age":1}{"age":2}', '[{"age":3}]', "5", '"text"', '{"age":1},{"age":2}', '{"age":4}]']
+    (tmp_path / "x.json").write_text("\n".join(lines))
+    rows, rejects = read_json_lines(spark, str(tmp_path), "name string, age int")
+    assert {tuple(r) for r in rows.collect()} == {("a", 1), ("b", None)}
+    assert sorted(r.value for r in rejects.collect()) == sorted(lines[2:])
+
+
+def test_parse_follows_a_rewritten_table(spark, tmp_path):
+    from tablekit.plans import person_lines
+
+    for name in ("ann", "bob"):
+        lines = spark.createDataFrame([("f", 1, f"{name},20,cook")], "path string, line_no int, value string")
+        lines.write.mode("overwrite").parquet(f"{tmp_path}/person_lines.parquet")
+        assert [r.name for r in person_lines.person_lenient_load(spark, str(tmp_path)).collect()] == [name]
+        with person_lines.kept_people(spark, str(tmp_path)) as rows:
+            assert rows.is_cached
+            assert person_lines.lenient_job_report(rows).count() == person_lines.job_roster(rows).count() == 1
+        assert not rows.is_cached
