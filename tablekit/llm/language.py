@@ -15,6 +15,8 @@ from tablekit.session import read_table
 
 LONGEST = 5
 UNKNOWN = "und"
+#: Rows of ids that may be sent to every task.
+SMALL = 100_000
 #: ASCII characters that are not letters separate words.
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -56,6 +58,8 @@ def fit_languages(docs: DataFrame, per_language: int = 600, entries: int = 300_0
         .select("doc_id", "lang")
         .distinct()
     )
+    if sample.count() <= SMALL:
+        sample = F.broadcast(sample)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
