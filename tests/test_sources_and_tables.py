@@ -127,12 +127,13 @@ def test_json_lines_that_are_not_one_object(spark, tmp_path):
 
 def test_parse_follows_a_rewritten_table(spark, tmp_path):
     from tablekit.plans import person_lines
+    from tablekit.session import kept
 
     for name in ("ann", "bob"):
         lines = spark.createDataFrame([("f", 1, f"{name},20,cook")], "path string, line_no int, value string")
         lines.write.mode("overwrite").parquet(f"{tmp_path}/person_lines.parquet")
         assert [r.name for r in person_lines.person_lenient_load(spark, str(tmp_path)).collect()] == [name]
-        with person_lines.kept_people(spark, str(tmp_path)) as rows:
+        with kept(person_lines.lenient_people(spark, str(tmp_path))[0]) as rows:
             assert rows.is_cached
             assert person_lines.lenient_job_report(rows).count() == person_lines.job_roster(rows).count() == 1
         assert not rows.is_cached
