@@ -36,8 +36,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document holds too; ``n_chars`` follows the text."""
-    return remove_repeats(docs, length=13).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Cut passages that an earlier document holds too; ``n_chars`` follows the text.
+
+    Whole copies are gone by now, so small groups of texts save as much shuffling as large ones.
+    """
+    return remove_repeats(docs, length=13, group_bytes=2 << 20).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

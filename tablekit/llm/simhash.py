@@ -127,10 +127,12 @@ def near_duplicates(
         .groupBy("left", "right")
         .applyInPandas(compare, "bits long, root long")
     )
-    groups = connected_components(classes, links, "bits", "bits", "root")
-    named = groups.select(F.col("name").alias("bits"), F.col("component").alias("class"))
-    smallest = classes.join(named, "bits").groupBy("class").agg(F.min("first").alias("component"))
-    found = named.join(smallest, "class").select("bits", "component")
+    # Most fingerprints link to none; they stay out of the grouping and name themselves.
+    groups = connected_components(classes.limit(0), links, "bits", "bits", "root")
+    linked = classes.join(groups.select(F.col("name").alias("bits"), F.col("component").alias("class")), "bits")
+    smallest = linked.groupBy("class").agg(F.min("first").alias("component"))
+    named = linked.join(smallest, "class").select("bits", "component")
+    found = classes.join(named, "bits", "left").select("bits", F.coalesce("component", "first").alias("component"))
     return prints.join(found, "bits").select(
         "id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component"
     )

@@ -14,7 +14,8 @@ from tablekit.llm import words
 from tablekit.session import read_table
 
 GRAM = 4
-_GROUP_BYTES = 10 << 20
+#: Texts that a task compares among themselves before anything is shuffled; memory is about 30 times this.
+GROUP_BYTES = 10 << 20
 
 
 def _leftmost_smallest(keys: np.ndarray, width: int) -> np.ndarray:
@@ -107,7 +108,7 @@ def _seeds(texts: list[bytes], rank: np.ndarray, length: int) -> Iterator[tuple]
     yield doc[heads], grams[anchor[first]], begin, starts, windows[each].astype(np.uint32).view(np.int32), at
 
 
-def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -> DataFrame:
+def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str, group_bytes: int) -> DataFrame:
     """Per text, the word windows that also start in a text with a smaller id.
 
     Returns (id, version, spans): ``version`` is a hash of the text and ``spans`` lists
@@ -124,7 +125,7 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
             texts = words.as_bytes(batch.column(2))
             _, rank = np.unique(batch.column(0).to_numpy(zero_copy_only=False), return_inverse=True)
             version = batch.column(1).to_numpy(zero_copy_only=False)
-            for low, high in words.chunks(texts, _GROUP_BYTES):
+            for low, high in words.chunks(texts, group_bytes):
                 parts = list(_seeds(texts[low:high], rank[low:high], length))
                 if not parts:
                     continue
@@ -182,7 +183,11 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str) -
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 13, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    length: int = 13,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Cut every passage of ``length`` or more words that an earlier document holds too.
 
@@ -193,8 +198,11 @@ def remove_repeats(
 
     Null text becomes empty.  Rows with a null id keep their words and take none from
     others; rows that share an id take none from each other.
+
+    ``group_bytes`` of text are compared within a task first, which saves shuffling where
+    copies abound.  It changes the memory a task needs, not the result.
     """
-    spans = repeated_windows(docs, length, id_col, text_col)
+    spans = repeated_windows(docs, length, id_col, text_col, group_bytes)
     added = {"n_words", "n_removed"}
     others = [c for c in docs.columns if c != text_col and c not in added]
     marked = docs.select(*[F.col(c) for c in others], text_col, F.hash(text_col).alias("__version")).join(

@@ -1,7 +1,7 @@
 """Splitting and hashing the words of many texts at once with NumPy.
 
 A word is a run of bytes other than space, tab, line feed, vertical tab, form feed and
-carriage return.  Texts are joined with line feeds into one buffer of a few megabytes,
+carriage return.  Texts are joined with line feeds into one buffer of about a megabyte,
 so the cost of each NumPy call is shared by many short texts.
 """
 
@@ -15,7 +15,7 @@ import numpy as np
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 _SLICE = 1 << 18
 _STEP = 0x9E3779B97F4A7C15
 _SYMBOLS = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
