@@ -52,7 +52,8 @@ def _logistic(rows: np.ndarray, good: np.ndarray, penalty: float, steps: int) ->
     """Weights and offset of a ridge-penalised logistic regression, by accelerated gradient steps."""
     spread = np.sqrt(rows.mean(axis=0) + 1e-6)
     mean = rows.mean(axis=0) / spread
-    scaled = rows / spread - mean
+    scaled = rows / spread
+    scaled -= mean
     probe = np.ones(rows.shape[1], dtype=np.float32)
     for _ in range(15):
         probe = scaled.T @ (scaled @ probe)
@@ -99,13 +100,16 @@ def fit_quality(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> Mo
         .select("id", F.col("quality").cast("int"), "text")
         .mapInArrow(scan, "id string, quality int, shares binary")
         .toArrow()
-        .sort_by("id")
     )
-    good = found["quality"].to_numpy().astype(np.float32)
+    order = np.argsort(found["id"].to_numpy(), kind="stable")
+    good = found["quality"].to_numpy()[order].astype(np.float32)
     zero = np.zeros(1 << BITS, dtype=np.float32)
     if len(np.unique(good)) < 2:
         return Model(zero, zero, 30.0)
-    rows = np.stack([np.frombuffer(x.as_py(), dtype=np.float32) for x in found["shares"]])
+    rows = np.empty((len(good), 2 << BITS), dtype=np.float32)
+    for at, shares in zip(np.argsort(order).tolist(), found["shares"], strict=True):
+        rows[at] = np.frombuffer(shares.as_buffer(), dtype=np.float32)
+    del found, shares
     aside = np.arange(len(rows)) % 4 == 3
     if len(np.unique(good[aside])) < 2 or len(np.unique(good[~aside])) < 2:
         aside[:] = True
