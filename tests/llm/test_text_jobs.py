@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablekit.llm import language, packing, piece_codec, quality, suffix_tree
+from tablekit.llm.words import hashes, split
 
 
 def words(text):
@@ -65,6 +66,17 @@ def test_contexts_that_repeat_are_kept(spark, monkeypatch):
     assert got[51] == pytest.approx(plain + rest + sure - share[None])
 
 
+def test_next_words_with_similar_hashes(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.2)
+    found = split([f"w{i}".encode() for i in range(200_000)])
+    hashed = hashes(found.data, found.start, found.end) & np.uint64(0x7FFFFFFF)
+    order = np.argsort(hashed, kind="stable")
+    same = np.flatnonzero(np.diff(hashed[order]) == 0)[0]
+    texts = [(i, f"before w{order[same + i % 2]}") for i in range(20)] + [(i, "a " * 40) for i in range(20, 40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert suffix_tree.score_texts(docs, F.lit(True)).where("score > base_score").count() >= 20
+
+
 def test_counting_rules(spark, odd_docs, odd_texts):
     model = quality.fit_quality(odd_docs, spark.createDataFrame([], "doc_id long, quality int"))
     got = {r.doc_id: r for r in quality.judge_quality(odd_docs, model).collect()}
