@@ -105,7 +105,7 @@ def _seeds(texts: list[bytes], rank: np.ndarray, length: int) -> Iterator[tuple]
     size, first = size[heads], first[heads]
     at = np.cumsum(size) - size
     each = np.arange(size.sum()) - np.repeat(at - first, size)
-    yield doc[heads], grams[anchor[first]], begin, starts, windows[each].astype(np.uint32).view(np.int32), at
+    yield doc[heads], grams[anchor[first]], begin, starts, windows[each].view(np.int64), at
 
 
 def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str, group_bytes: int) -> DataFrame:
@@ -136,7 +136,7 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str, g
                         batch.column(0).take(pa.array(doc + low)),
                         pa.array(version[doc + low]),
                         pa.array(begin[heads].astype(np.int32)),
-                        _lists(windows, at, pa.int32()),
+                        _lists(windows, at, pa.int64()),
                         _others(begin, heads),
                     ],
                     names=names,
@@ -151,7 +151,7 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str, g
                         batch.column(0).take(pa.array(doc)),
                         pa.array(version[doc]),
                         pa.nulls(len(doc), pa.int32()),
-                        pa.nulls(len(doc), pa.list_(pa.int32())),
+                        pa.nulls(len(doc), pa.list_(pa.int64())),
                         _lists(spans, heads, pa.int64()),
                     ],
                     names=names,
@@ -161,7 +161,7 @@ def repeated_windows(docs: DataFrame, length: int, id_col: str, text_col: str, g
     seeds = (
         docs.where(F.col(id_col).isNotNull())
         .select(F.col(id_col), F.hash(text_col), F.col(text_col))
-        .mapInArrow(scan, f"key long, id {kind}, version int, start int, windows array<int>, more array<long>")
+        .mapInArrow(scan, f"key long, id {kind}, version int, start int, windows array<long>, more array<long>")
     )
     same_anchor = Window.partitionBy("key")
     owner = F.when(F.col("windows").isNotNull(), F.col("id"))

@@ -8,6 +8,7 @@ import xxhash
 from tablekit.llm.simhash import near_duplicates
 from tablekit.llm.substring_dedup import remove_repeats
 from tablekit.llm.windows import neighbour_windows
+from tablekit.llm.words import hashes, rolling, split
 
 
 def words(text):
@@ -71,6 +72,20 @@ def test_repeats_with_overlapping_contexts(spark):
     assert got == removed(texts, 13)
 
 
+def test_passages_with_similar_hashes_stay(spark):
+    common = "one two three four five six seven eight nine ten eleven twelve"
+    last = [f"w{i}" for i in range(300_000)]
+    found = split([f"{common} {w}".encode() for w in last])
+    hashed = rolling(hashes(found.data, found.start, found.end), 13)[::13].astype(np.uint32)
+    order = np.argsort(hashed, kind="stable")
+    same = np.flatnonzero(np.diff(hashed[order]) == 0)
+    assert len(same)
+    texts = [(2 * i + j, f"{common} {last[order[k + j]]}") for i, k in enumerate(same) for j in (0, 1)]
+    assert len({t for _, t in texts}) == len(texts)
+    docs = spark.createDataFrame(texts, "doc_id int, text string")
+    assert remove_repeats(docs).where("n_removed > 0").count() == 0
+
+
 def test_rows_that_share_an_id_or_have_none(spark):
     text = " ".join(map(str, range(20)))
     rows = [(5, text), (5, text), (5, text + " more"), (None, text), (6, text)]
