@@ -66,6 +66,41 @@ def test_contexts_that_repeat_are_kept(spark, monkeypatch):
     assert got[51] == pytest.approx(plain + rest + sure - share[None])
 
 
+@pytest.mark.parametrize("common", [suffix_tree.COMMON_SHARE, 0.05])
+def test_contexts_of_all_words_are_kept(spark, monkeypatch, common):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", common)
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        own = rng.integers(0, 12, rng.integers(0, 30)).tolist()
+        for j in range(2, len(own)):
+            own[j] = own[j] if rng.random() < 0.4 else (own[j - 1] * 5 + own[j - 2] // 6) % 12
+        texts.append((i, " ".join(f"w{x}" for x in own)))
+    tokens = {i: [*t.split(), None] for i, t in texts}
+    counts = Counter(w for i, own in tokens.items() if i < 40 for w in own)
+    after = {}
+    for i, own in tokens.items():
+        for j in range(1, len(own)) if i < 40 else ():
+            for k in range(1, min(j, 2) + 1):
+                after.setdefault(tuple(own[j - k : j]), Counter())[own[j]] += 1
+    unseen = (sum(n == 1 for n in counts.values()) + 1) / (counts.total() + 2)
+    plain = {w: n / counts.total() * (1 - unseen) for w, n in counts.items()}
+    share = {c: {w: (n - 0.75) / seen.total() for w, n in seen.items()} for c, seen in after.items()}
+    kept = {c for c, own in share.items() if sum(p * math.log2(p / plain[w]) for w, p in own.items()) >= 0.5}
+    assert {len(c) for c in kept} == {1, 2} and len(kept) < len(share)
+
+    def score(own, j):
+        base = plain.get(own[j], unseen)
+        for k in range(min(j, 2), 0, -1):
+            if (c := tuple(own[j - k : j])) in kept:
+                return math.log10(share[c].get(own[j], (1 - sum(share[c].values())) * base))
+        return math.log10(base)
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = {r.id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()}
+    assert got == {i: pytest.approx(sum(score(own, j) for j in range(len(own)))) for i, own in tokens.items()}
+
+
 def test_next_words_with_similar_hashes(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.2)
     found = split([f"w{i}".encode() for i in range(200_000)])
