@@ -33,6 +33,7 @@ LABELS = re.compile(
     r"|subscribe|login|search|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+_TOP = {(), ("html",), ("html", "body"), ("body",)}
 _CLOSES_SELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
@@ -102,7 +103,8 @@ def main_text(page: str) -> str:
     Text length and punctuation are summed for each tag path and divided by its number of
     blocks.  Both ratios are smoothed over neighbouring paths and multiplied.  Paths
     above a share of the deviation are content, and so is what stands beside or below
-    them in the same element, such as headings and lists.
+    them in the same element, such as headings and lists.  The page's body is such an element
+    if half of the content stands directly in it.
     """
     blocks = text_blocks(page)
     if not blocks:
@@ -122,8 +124,12 @@ def main_text(page: str) -> str:
     if inside.any():
         fused = np.where(inside, fused, 0)
     chosen = fused >= min(fused.max(), fused.std())
-    homes = {paths[i][:-1] for i in np.flatnonzero(chosen)} - {(), ("html",), ("html", "body")}
-    content = {p for i, p in enumerate(paths) if chosen[i] or any(p[: len(h)] == h for h in homes)}
+    homes = {paths[i][:-1] for i in np.flatnonzero(chosen)}
+    direct = chosen & np.array([p[:-1] in _TOP for p in paths])
+    if 2 * length[direct].sum() < length[chosen].sum():
+        homes -= _TOP
+    near = inside if inside.any() else ~inside
+    content = {p for i, p in enumerate(paths) if chosen[i] or near[i] and any(p[: len(h)] == h for h in homes)}
     return "\n".join(text for path, text in blocks if path in content)
 
 

@@ -99,6 +99,16 @@ def test_article_text():
     assert main_text(plain) == want
 
 
+def test_article_directly_in_the_body():
+    blocks = [("h1", "Title"), *[("p", f"Part {i}, " + "some more text " * 17 + "ends.") for i in range(5)]]
+    blocks[2:2] = [("h2", "First heading")]
+    blocks[5:5] = [("h2", "Second heading"), *[("li", f"item {i}") for i in range(4)]]
+    page = "".join(f"<{tag}>{text}</{tag}>" for tag, text in blocks).replace("<li>item 0", "<ul><li>item 0").replace("item 3</li>", "item 3</li></ul>")
+    want = "\n".join(text for _, text in blocks)
+    assert main_text(f"<html><body><nav>Menu</nav>{page}<footer>Imprint</footer></body></html>") == want
+    assert main_text(page) == want
+
+
 def test_pages_without_text(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "just words", "x"), (5, "<b>" * 3000 + "deep", "x"), (6, "<nav>menu</nav>", "x"), (7, "<a title='" * 2000, "x")]
     table = spark.createDataFrame(pages, "page_id long, html string, text string")
