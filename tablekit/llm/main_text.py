@@ -17,7 +17,7 @@ from tablekit.session import read_table
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|</?[a-zA-Z][^>]*>""", re.DOTALL
 )
-_ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _PUNCTUATION = re.compile(r"[.,;:!?…、。，！？]")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -37,6 +37,28 @@ _TOP = {(), ("html",), ("html", "body"), ("body",)}
 _CLOSES_SELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+
+def _labelled(tag: str, attributes: str, main: bool) -> bool:
+    """Whether class, id or role mark an element as not the article.
+
+    Ids of headings and sections are often made from titles, such as "related-work".  So a
+    heading's id says nothing, and a section's id counts as a whole only.  Neither do parts
+    of their classes count, except for sections outside the article.
+    """
+    for name, *values in _ATTRIBUTE.findall(attributes):
+        value, named = "".join(values), name.lower() == "id"
+        if tag in _HEADINGS and named:
+            continue
+        if tag in _HEADINGS or (tag == "section" and (main or named)):
+            if any(LABELS.fullmatch(x) for x in value.split()):
+                return True
+        elif LABELS.search(value):
+            return True
+    return False
+
+
 class Block(NamedTuple):
     """A stretch of text between block-level tags, with the tags that lead to it."""
 
@@ -87,10 +109,10 @@ def text_blocks(page: str) -> list[Block]:
                     break
                 if stack[depth][0] not in INLINE:
                     break
-        labels = " ".join("".join(groups) for groups in _ATTRIBUTE.findall(found[3]))
         main = any(t in {"article", "main"} for t, _ in stack)
-        apart = tag in APART or (tag == "header" and not main) or (tag not in {"html", "body", "article", "main"} and bool(LABELS.search(labels)))
-        apart |= tag == "article" and any(t == "article" for t, _ in stack) and bool(LABELS.search(labels))
+        labelled = _labelled(tag, found[3], main)
+        apart = tag in APART or (tag == "header" and not main) or (tag not in {"html", "body", "article", "main"} and labelled)
+        apart |= tag == "article" and any(t == "article" for t, _ in stack) and labelled
         stack.append((tag, stack[-1][1] or apart))
     text.append(page[at:])
     flush()

@@ -109,6 +109,16 @@ def test_article_directly_in_the_body():
     assert main_text(page) == want
 
 
+def test_headings_and_sections_named_by_their_titles():
+    text = "A sentence, with some words. " * 8
+    article = f"""<h2 id="search-engines">Search engines</h2><p>{text}</p><h2 class="section-header" id="search">Search</h2>
+<section id="related-work"><h3 id="market-share">Market share</h3><p>{text}</p></section>"""
+    want = ["Search engines", text.strip(), "Search", "Market share", text.strip()]
+    boxes = '<section class="related"><p>Read this, too.</p></section><div class="share-links"><p>Post it, now.</p></div>'
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body><{tag}>{article}{boxes}</{tag}></body>").split("\n") == want
+
+
 def test_pages_without_text(spark):
     pages = [(1, None, "x"), (2, "", "x"), (3, "<p", "x"), (4, "just words", "x"), (5, "<b>" * 3000 + "deep", "x"), (6, "<nav>menu</nav>", "x"), (7, "<a title='" * 2000, "x")]
     table = spark.createDataFrame(pages, "page_id long, html string, text string")
