@@ -47,7 +47,8 @@ def fit_languages(docs: DataFrame, per_language: int = 600, entries: int = 300_0
     """Learn from at most ``per_language`` texts of each non-null ``lang``.
 
     The sample takes the texts with the smallest hashes of their ids.  The ``entries`` most
-    frequent words and n-grams make the model.
+    frequent words and n-grams of each language make the model, so one with little text
+    keeps its words beside large ones.
     """
     known = docs.where(F.col("lang").isNotNull())
     smallest = Window.partitionBy("lang").orderBy("h", "doc_id")
@@ -87,8 +88,9 @@ def fit_languages(docs: DataFrame, per_language: int = 600, entries: int = 300_0
         .groupBy("lang", "size", "key")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") > 1)
-        .orderBy(F.desc("n"), "size", "key", "lang")
-        .limit(entries)
+        .withColumn("nth", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "size", "key")))
+        .where(F.col("nth") <= entries)
+        .drop("nth")
         .toPandas()
     )
     languages = sorted(counts["lang"].unique())

@@ -152,6 +152,15 @@ def test_languages_of_held_out_texts(spark, sf001, odd_docs):
     assert language.identify_language(odd_docs, none).where("lang_pred <> 'und'").isEmpty()
 
 
+def test_small_languages_keep_their_words(spark):
+    large = [(i, "en", "the house and the garden " * 20) for i in range(20)]
+    small = [(i, "de", "das haus und der garten") for i in range(20, 23)]
+    docs = spark.createDataFrame(large + small, "doc_id long, lang string, text string")
+    model = language.fit_languages(docs, entries=30)
+    found = language.identify_language(docs, model).where("lang_pred = lang")
+    assert found.count() == docs.count()
+
+
 def test_pieces_equal_the_library(spark, odd_docs, odd_texts):
     import sentencepiece
 
