@@ -171,7 +171,7 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
     touched = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
     rows = docs.select("doc_id", "lang", leaf.alias("leaf"), F.when(touched, changed).otherwise(leaf).alias("found"))
     proofs = prove(spark, build_manifest(rows, "lang", "doc_id", "leaf"))
-    sides = F.zip_with("before", "after", F.concat)
+    sides = F.zip_with("before", "after", lambda left, right: F.concat(left, right))
     return proofs.select(
         "row.doc_id", "row.leaf", "subroot", "root", F.sha2(F.array_join(sides, ""), 256).alias("proof_sha256"), folded(F.col("row.found")).alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
