@@ -8,6 +8,7 @@ so the cost of each NumPy call is shared by many short texts.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -109,3 +110,26 @@ def as_bytes(column: object) -> list[bytes]:
     import pyarrow as pa
 
     return [x or b"" for x in column.cast(pa.large_binary()).to_pylist()]
+
+
+class Ranges:
+    """64-bit hashes of any byte ranges of one buffer, overlapping or not, after a single pass over it."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        up, self._down = _both_powers(1 << max(16, len(data).bit_length()))
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_SYMBOLS[data] * up[: len(data)], out=self._sums[1:])
+
+    def at(self, start: np.ndarray, width: int) -> np.ndarray:
+        """Hashes of the ``width`` bytes from each start."""
+        return mixed((self._sums[start + width] - self._sums[start]) * self._down[start])
+
+    def every(self, width: int) -> np.ndarray:
+        """Hashes of all ranges of ``width`` bytes."""
+        n = max(0, len(self._sums) - width)
+        return mixed((self._sums[width:] - self._sums[:n]) * self._down[:n])
+
+
+@lru_cache(maxsize=2)
+def _both_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return _powers(_STEP, n), _powers(pow(_STEP, -1, 1 << 64), n)

@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tablekit.llm import filter_audit, manifest
+from tablekit.llm import filter_audit, manifest, suffix_repeats
 
 
 def digest(*parts):
@@ -100,3 +100,42 @@ def test_filters_in_every_order(spark, odd_texts, monkeypatch):
 def test_no_documents_no_orders(spark, odd_docs):
     failed = filter_audit.failure_combinations(odd_docs.limit(0), {"A": F.lit(True)}, "E", "lang", "doc_id", "text")
     assert failed.count() == 0
+
+
+def without_repeats(texts, length, keep_first):
+    """Per (id, text): kept bytes and number of removed runs."""
+    places = {}
+    for i, text in sorted({(i, (t or "").encode()) for i, t in texts}):
+        for at in range(len(text) - length + 1):
+            places.setdefault(text[at : at + length], []).append((i, at))
+    twice = Counter((i, (t or "").encode()) for i, t in texts)
+    for i, text in texts:
+        text = (text or "").encode()
+        gone = bytearray(len(text))
+        for at in range(len(text) - length + 1):
+            found = places[text[at : at + length]]
+            if found[0] != (i, at) if keep_first else len(found) > 1 or twice[i, text] > 1:
+                gone[at : at + length] = b"\1" * length
+        yield i, bytes(b for b, g in zip(text, gone, strict=True) if not g), len(re.findall(b"\1+", gone))
+
+
+@pytest.mark.parametrize("keep_first", [True, False])
+@pytest.mark.parametrize("crowd", [0, 10_000])
+def test_strings_that_repeat(spark, odd_texts, keep_first, crowd, monkeypatch):
+    monkeypatch.setattr(suffix_repeats, "CROWD", crowd)
+    monkeypatch.setattr(suffix_repeats, "PART_BYTES", 5000)
+    monkeypatch.setattr(suffix_repeats, "SORT_BYTES", 50_000)
+    tails = [(300 + i, f"{i} the same line stands in many of these texts, then {i * 7919} follows") for i in range(25)]
+    texts = [*odd_texts, *tails, (300, tails[0][1]), (7, "another text of the same id")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    found = suffix_repeats.remove_repeated_strings(docs, 30, keep_first).collect()
+    got = Counter((r.doc_id, bytes(r.kept), r.n_spans) for r in found)
+    assert got == Counter(without_repeats(texts, 30, keep_first))
+    assert all(r.n_bytes - r.n_removed == len(r.kept) for r in found)
+
+
+def test_texts_too_short_to_repeat(spark):
+    docs = spark.createDataFrame([(1, "short"), (None, None), (2, "short")], "doc_id long, text string")
+    found = suffix_repeats.remove_repeated_strings(docs, 30, False)
+    assert {(r.doc_id, bytes(r.kept), r.n_removed) for r in found.collect()} == {(1, b"short", 0), (2, b"short", 0), (None, b"", 0)}
+    assert suffix_repeats.remove_repeated_strings(docs.limit(0), 30).count() == 0
