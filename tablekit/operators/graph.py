@@ -1,10 +1,11 @@
-"""Reach over directed friend edges: reciprocal pairs, two-step reach, components."""
+"""Directed friend edges: reciprocal pairs, two-step reach, components, influence, suggestions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.ranking import top_k_per_group
 from tablekit.session import work_root
 
 
@@ -113,3 +114,84 @@ def connected_components(
     return parents.join(found, "n", "left").select(
         F.col("n").alias("name"), F.coalesce("found", "p").alias("component")
     )
+
+
+def influence(
+    vertices: DataFrame,
+    edges: DataFrame,
+    follow: float = 0.85,
+    error: float = 1e-6,
+    name: str = "name",
+    src: str = "name",
+    dst: str = "friend",
+) -> DataFrame:
+    """Score every vertex by who names it, as (name, score); the scores add up to 1.
+
+    A vertex passes the share ``follow`` of its score on, in equal parts to those it names, or
+    to all vertices if it names nobody; the rest is spread over all.  ``edges`` must hold
+    distinct (src, dst) rows; loops don't count.
+
+    Rounds go on until every score is within the relative ``error`` of the fixed point.
+    A round shrinks the total distance to it at least by the factor ``follow``, which turns the
+    last change into a bound.  What a widely named vertex receives is summed before the
+    shuffle.  Scores are checkpointed each round to the shared work folder.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    work_root(vertices.sparkSession)
+    e = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
+    degrees = e.groupBy("u").agg(F.count("*").alias("named"))
+    people = (
+        vertices.select(F.col(name).alias("n"))
+        .unionByName(e.select(F.col("v").alias("n")))
+        .unionByName(e.select(F.col("u").alias("n")))
+        .distinct()
+        .join(degrees, F.col("n") == F.col("u"), "left")
+        .select("n", "named")
+        .checkpoint()
+    )
+    total = people.count()
+    if not total:
+        return people.select(F.col("n").alias("name"), F.lit(0.0).alias("score"))
+    links = e.repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
+    scores = people.withColumn("score", F.lit(1.0 / total))
+    loose = scores.where(F.col("named").isNull()).count() / total
+    change = 1.0
+    while change * follow / (1 - follow) > error * (1 - follow) / total:
+        passed = scores.where("named > 0").select(F.col("n").alias("u"), (F.col("score") / F.col("named")).alias("part"))
+        received = links.join(passed, "u").groupBy("v").agg(F.sum("part").alias("received"))
+        base = (1 - follow) / total + follow * loose / total
+        new = F.lit(base) + follow * F.coalesce("received", F.lit(0.0))
+        moved = scores.join(received, F.col("n") == F.col("v"), "left").select("n", "named", new.alias("score"), F.col("score").alias("old"))
+        moved = moved.checkpoint()
+        change, loose = moved.agg(
+            F.sum(F.abs(F.col("score") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("named").isNull(), F.col("score"))), F.lit(0.0))
+        ).first()
+        scores = moved.drop("old")
+    links.unpersist()
+    return scores.select(F.col("n").alias("name"), "score")
+
+
+def suggestions(edges: DataFrame, k: int = 5, src: str = "name", dst: str = "friend") -> DataFrame:
+    """Per vertex, up to ``k`` others that most of those it names do name, and it does not.
+
+    Returns (name, rank, suggestion, common), ties by name.  ``edges`` must hold distinct
+    (src, dst) rows; loops don't count.
+
+    Two-step paths are counted per pair before the shuffle, so a widely named vertex sends
+    one row per pair and task, and no task gathers all its pairs.  Direct edges join the same
+    count as a mark, which saves a second pass to leave them out.
+    """
+    e = edges.select(F.col(src).alias("name"), F.col(dst).alias("via")).where(F.col("name") != F.col("via"))
+    onward = e.select(F.col("name").alias("via"), F.col("via").alias("suggestion"))
+    paths = e.join(onward, "via").where(F.col("name") != F.col("suggestion"))
+    known = e.select("name", F.col("via").alias("suggestion"), F.lit(0).alias("path"), F.lit(True).alias("named"))
+    counted = (
+        paths.select("name", "suggestion", F.lit(1).alias("path"), F.lit(False).alias("named"))
+        .unionByName(known)
+        .groupBy("name", "suggestion")
+        .agg(F.sum("path").alias("common"), F.max("named").alias("named"))
+        .where(~F.col("named"))
+    )
+    top = top_k_per_group(counted, ["name"], [F.desc("common"), F.asc("suggestion")], k)
+    return top.select("name", F.col("rank").cast("int").alias("rank"), "suggestion", "common")

@@ -96,3 +96,23 @@ FRIEND_POPULARITY_RANK_SQL = _EDGES_SQL + """,
      c AS (SELECT friend AS name, count(*) AS listed_by FROM e WHERE name <> friend GROUP BY friend)
 SELECT name, listed_by, (rank() OVER (ORDER BY listed_by DESC))::INTEGER AS rank FROM c
 """
+
+
+def friend_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Everyone's influence, where being named by influential people counts for more."""
+    return graph.influence(_friendships(spark, folder), friend_edges(spark, folder))
+
+
+def friend_suggestions(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """Up to five people each person doesn't name yet, those whom most of their friends name."""
+    return graph.suggestions(friend_edges(spark, folder), k)
+
+
+FRIEND_SUGGESTIONS_SQL = _EDGES_SQL + """,
+     f AS (SELECT * FROM e WHERE name <> friend),
+     c AS (SELECT a.name, b.friend AS suggestion, count(*) AS common FROM f a JOIN f b ON a.friend = b.name
+           WHERE a.name <> b.friend GROUP BY ALL),
+     r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY common DESC, suggestion) AS rank
+           FROM c ANTI JOIN f ON c.name = f.name AND c.suggestion = f.friend)
+SELECT name, rank::INTEGER AS rank, suggestion, common FROM r WHERE rank <= 5
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablekit.operators import text
 from tablekit.operators.ranking import top_k_per_group
+from tablekit.operators.search import inverted_index
 from tablekit.operators.udfs import token_udtf
 from tablekit.session import read_table
 
@@ -124,3 +125,8 @@ def prose_frequent_words(
 def prose_bigram_count(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of adjacent token pairs within each line of the notes folder."""
     return text.pair_count(_lines(spark, folder))
+
+
+def prose_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Search index of the notes folder: per word, the files and lines that hold it, weighted."""
+    return inverted_index(_lines(spark, folder))

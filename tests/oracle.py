@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "job_codes", "persons", "person_lines", "person_json", "character_lines", "bank_lines",
-    "prose_lines", "bodies", "friendships", "purchases",
+    "prose_lines", "bodies", "friendships", "purchases", "baskets",
 ]
 
 

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from tablekit.plans import bank, bodies, characters, friends, people, person_lines, prose, purchases
+from tablekit.plans import bank, baskets, bodies, characters, friends, people, person_lines, prose, purchases
 from tests import oracle
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDTF", "EvalPython", "MapPartitions")
@@ -43,7 +43,7 @@ def test_global_numbering_keeps_rows_distributed(spark, job):
 
 
 def _jobs():
-    for mod in (people, person_lines, purchases, bank, bodies, characters, friends, prose):
+    for mod in (people, person_lines, purchases, bank, baskets, bodies, characters, friends, prose):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]:
                 if name not in USER_CODE and not name.startswith("_") and name != "purchase_daily_totals_merge":
