@@ -7,10 +7,14 @@ the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablekit.operators.ranking import with_positions
+
 
 def kmeans_fixed_point(
     points: DataFrame,
@@ -135,7 +139,33 @@ def _newton_logistic(design: DataFrame, dims: int, l2: float, max_iter: int, tol
     raise RuntimeError(f"weights still change after {max_iter} steps")
 
 
-def logistic_weights(
+class LogisticModel(NamedTuple):
+    """A fitted logistic regression: the intercept, then one weight per feature, and how features are made."""
+
+    numeric: dict[str, tuple[float, float]]
+    levels: dict[str, list[str]]
+    weights: list[float]
+
+    @property
+    def names(self) -> list[str]:
+        """Feature names in weight order: numeric fields, then ``field=value`` for each indicator."""
+        return [*self.numeric, *[f"{c}={v}" for c, values in self.levels.items() for v in values]]
+
+    def features(self) -> Column:
+        """A row's features as an array; values not seen in fitting set no indicator."""
+        scaled = [(F.col(c) - F.lit(mean)) / F.lit(deviation) for c, (mean, deviation) in self.numeric.items()]
+        flags = [F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0) for c, values in self.levels.items() for v in values]
+        return F.array(*[f.cast("double") for f in [*scaled, *flags]])
+
+    def probability(self) -> Column:
+        """The probability of label 1 for a row."""
+        weights = F.array(*[F.lit(float(w)) for w in self.weights[1:]])
+        terms = F.zip_with(self.features(), weights, lambda x, w: x * w)
+        score = F.aggregate(terms, F.lit(float(self.weights[0])), lambda a, x: a + x)
+        return 1 / (1 + F.exp(-score))
+
+
+def fit_logistic(
     rows: DataFrame,
     label: str,
     numeric: Sequence[str],
@@ -144,13 +174,13 @@ def logistic_weights(
     tol: float = 1e-12,
     max_iter: int = 100,
     max_levels: int = 1000,
-) -> DataFrame:
-    """Fit L2-regularised logistic regression; return one row per feature weight.
+) -> LogisticModel:
+    """Fit L2-regularised logistic regression; everything in the model comes from ``rows``.
 
     The objective is mean log-loss plus ``l2`` times the sum of squared weights,
     with the intercept unpenalised.  Numeric features are standardised by their
-    mean and population standard deviation; each observed categorical value becomes
-    a 0/1 indicator named ``field=value``.  The design rows are persisted once and
+    mean and population standard deviation, and left out where they don't vary; each
+    observed categorical value becomes a 0/1 indicator.  The design rows are persisted once and
     solved by distributed Newton steps (see ``_newton_logistic``); only partial
     sums with one row per partition reach the driver.  Raises if the categorical fields
     have more than ``max_levels`` different values, as the solved system grows with
@@ -171,23 +201,54 @@ def logistic_weights(
         raise ValueError(f"categorical fields have over {max_levels} different values")
     for r in found:
         levels[r.f].append(r.v)
-    levels = {c: sorted(v) for c, v in levels.items()}
-    feats, names = [], []
-    for c in numeric:
-        sd = moments[f"s_{c}"] or 1.0
-        feats.append((F.col(c) - F.lit(moments[f"m_{c}"])) / F.lit(sd))
-        names.append(c)
-    for c in categorical:
-        for v in levels[c]:
-            feats.append(F.when(F.col(c) == F.lit(v), 1.0).otherwise(0.0))
-            names.append(f"{c}={v}")
-    design = rows.select(
-        F.col(label).cast("double").alias("_tk_label"),
-        F.array(*[f.cast("double") for f in feats]).alias("_tk_x"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    scales = {c: (moments[f"m_{c}"], moments[f"s_{c}"]) for c in numeric if moments[f"s_{c}"]}
+    model = LogisticModel(scales, {c: sorted(v) for c, v in levels.items()}, [])
+    design = rows.select(F.col(label).cast("double").alias("_tk_label"), model.features().alias("_tk_x")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
-        w = _newton_logistic(design, len(names), l2, max_iter, tol)
+        weights = _newton_logistic(design, len(model.names), l2, max_iter, tol)
     finally:
         design.unpersist()
-    weights = [("intercept", float(w[0]))] + [(n, float(x)) for n, x in zip(names, w[1:])]
+    return model._replace(weights=[float(w) for w in weights])
+
+
+def logistic_weights(rows: DataFrame, label: str, numeric: Sequence[str], categorical: Sequence[str], l2: float) -> DataFrame:
+    """Weights of ``fit_logistic`` as (feature, weight), the intercept first; 0 for a field that doesn't vary."""
+    model = fit_logistic(rows, label, numeric, categorical, l2)
+    weights = list(zip(["intercept", *model.names], model.weights, strict=True))
+    weights += [(c, 0.0) for c in numeric if c not in model.numeric]
     return rows.sparkSession.createDataFrame(weights, "feature string, weight double")
+
+
+def held_out_scores(
+    rows: DataFrame, fold: str, folds: int, label: str, numeric: Sequence[str], categorical: Sequence[str], l2: float
+) -> DataFrame:
+    """Add ``probability``, each row's score by a model fitted to the rows of all other folds.
+
+    ``fold`` holds whole numbers from 0 to ``folds`` - 1.  Scales, categories and weights come
+    from the other folds alone.
+    """
+    parts = []
+    for k in range(folds):
+        model = fit_logistic(rows.where(F.col(fold) != k), label, numeric, categorical, l2)
+        parts.append(rows.where(F.col(fold) == k).withColumn("probability", model.probability()))
+    return reduce(DataFrame.unionAll, parts)
+
+
+def score_quality(scored: DataFrame, label: str, probability: str = "probability") -> DataFrame:
+    """One row that judges scores by their 0/1 ``label``: ``lines``, ``log_loss`` and ``auc``.
+
+    ``auc``, the area under the ROC curve, is the chance that a row of label 1 scores above
+    one of label 0, ties counting half.  It follows from the mean position of each
+    score in the sorted table, which is built without gathering the rows.
+    """
+    p = F.greatest(F.least(F.col(probability), F.lit(1 - 1e-15)), F.lit(1e-15))
+    loss = -F.when(F.col(label) == 1, F.ln(p)).otherwise(F.ln(1 - p))
+    placed = with_positions(scored.select(F.col(label).alias("y"), F.col(probability).alias("p"), loss.alias("loss")), [F.asc("p")])
+    ties = placed.groupBy("p").agg(
+        F.count("*").alias("n"), F.sum("y").alias("ones"), F.avg("position").alias("rank"), F.sum("loss").alias("loss")
+    )
+    ones, n = F.sum("ones"), F.sum("n")
+    above = F.sum(F.col("ones") * F.col("rank")) - ones * (ones + 1) / 2
+    return ties.agg(n.alias("lines"), (F.sum("loss") / n).alias("log_loss"), F.try_divide(above, ones * (n - ones)).alias("auc"))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tablekit.functions import (
     drop_final_cr,
@@ -68,6 +69,16 @@ def person_strict(lines: DataFrame, value: str = "value", sep: str = ",") -> Dat
     return checked.select(_part(0).alias("name"), age.alias("age"), _part(2).alias("job"))
 
 
+def person_valid(lines: DataFrame, value: str = "value", sep: str = ",") -> DataFrame:
+    """The lines that ``person_strict`` would accept, as name, age and job; the others are left out.
+
+    ``person_rejects`` lists those.
+    """
+    f = _fields(lines, value, sep, keep_trailing=False)
+    rows = f.where(F.col("_tk_n") == 3).select(_part(0).alias("name"), parse_int32(_part(1)).alias("age"), _part(2).alias("job"))
+    return rows.where(F.col("age").isNotNull())
+
+
 def person_lenient(
     lines: DataFrame,
     value: str = "value",
@@ -140,6 +151,7 @@ def quoted_export(
     header_field: int = 1,
     header_word: str = '"job"',
     require_all: bool = False,
+    carry: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Parse a quoted, ``sep``-separated export whose files may be concatenated.
 
@@ -148,7 +160,7 @@ def quoted_export(
     is dropped wherever it occurs.  Every kept field loses all double quotes;
     numeric fields must be optional-sign integers fitting 32 bits.  A line needs
     enough fields for the last kept column (all fields with ``require_all``).
-    Returns ``(rows, rejects)``.
+    Returns ``(rows, rejects)``; ``carry`` names columns of ``lines`` that rows keep too.
     """
     f = _fields(lines, value, sep, keep_trailing=False)
     idx = {name: i for i, name in enumerate(fields)}
@@ -168,7 +180,7 @@ def quoted_export(
     good = checks[0]
     for c in checks[1:]:
         good = good & c
-    rows = body.where(good).select(*exprs)
+    rows = body.where(good).select(*carry, *exprs)
     rejects = body.where(~good).drop("_tk_parts", "_tk_n")
     return rows, rejects
 
@@ -191,3 +203,67 @@ def friend_list_entries(lists_col: str = "friends", sep: str = ","):
     """Column of trimmed, non-empty list pieces (repeats kept); NULL for a NULL list."""
     pieces = F.transform(F.split(F.col(lists_col), sep, -1), lambda p: F.trim(p))
     return F.filter(pieces, lambda p: p != "")
+
+
+CORRUPT = "_tk_corrupt"
+_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_json_object(line: Column) -> Column:
+    """Whether a line is one JSON object with nothing after it; keys may repeat.
+
+    The parser stops after the first value, so what follows breaks the line only inside
+    brackets.  An end of the wrong kind passes one of the two wrappings, never both.
+    """
+    listed = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<map<string,string>>", _JSON)
+    named = F.from_json(F.concat(F.lit('{"r":'), line, F.lit("}")), "r map<string,string>", _JSON)
+    return listed.isNotNull() & named["r"].isNotNull()
+
+
+def infer_json_schema(lines: DataFrame, value: str = "value") -> StructType:
+    """Schema of JSON object lines, with keys that differ in case as fields of their own.
+
+    Lines that repeat a key within one object take no part.
+    """
+    spark = lines.sparkSession.newSession()
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    plain = lines.where(F.try_parse_json(value).isNotNull()).select(value)
+    return spark.read.json(plain.rdd.map(lambda row: row[0])).schema
+
+
+def json_objects(lines: DataFrame, schema: StructType | str | None = None, value: str = "value", carry: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """JSON object lines as rows with an inferred (or given) schema, other lines kept apart.
+
+    Returns ``(rows, rejects)``.  ``rows`` has one row per line that is one JSON object:
+    absent keys are NULL, of a repeated key the last value counts, and keys must match in
+    case.  Where keys differ in case only, the lower-case one keeps its name and the
+    others get ``_2``, ``_3`` and so on added.  Rejects keep all columns of ``lines``; they
+    are malformed, or hold a value that doesn't fit a given schema.  Blank lines give
+    neither.  The schema is inferred from accepted lines alone; give one to save that pass.
+    """
+    full = lines.where(~F.col(value).rlike(r"\A[ \t\r\n]*\z"))
+    judged = full.select("*", _is_json_object(F.col(value)).alias("_tk_ok"))
+    if schema is None:
+        schema = infer_json_schema(judged.where("_tk_ok"), value)
+    elif isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    # Spark names columns regardless of case, so spellings of one name are parsed one after another.
+    turns: list[list[StructField]] = []
+    for field in sorted(schema.fields, key=lambda f: f.name.swapcase()):
+        same = [t for t in turns if all(field.name.lower() != f.name.lower() for f in t)]
+        if not same:
+            turns.append([])
+        (same or turns[-1:])[0].append(field)
+    corrupt = StructField(CORRUPT, StringType())
+    options = _JSON | {"columnNameOfCorruptRecord": CORRUPT}
+    parsed = [F.from_json(value, StructType([*t, corrupt]), options).alias(f"_tk_r{i}") for i, t in enumerate(turns)]
+    read = judged.select("*", *parsed)
+    fits = F.col("_tk_ok")
+    for i in range(len(turns)):
+        fits &= F.col(f"_tk_r{i}.{CORRUPT}").isNull()
+    place = {f.name: i for i, t in enumerate(turns) for f in t}
+    values = [
+        F.col(f"_tk_r{place[f.name]}").getField(f.name).alias(f.name if not place[f.name] else f"{f.name}_{place[f.name] + 1}")
+        for f in schema.fields
+    ]
+    return read.where(fits).select(*carry, *values), read.where(~fits).select(*lines.columns)

@@ -6,13 +6,19 @@ content.  Text fields are quoted, numbers are not, and some lines are cut short.
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekit.functions import remove_chars
 from tablekit.operators.aggregates import describe_rows
-from tablekit.operators.learning import logistic_weights
-from tablekit.operators.lines import BANK_FIELDS, BANK_NUMERIC, quoted_export
-from tablekit.session import read_table
+from tablekit.operators.learning import held_out_scores, logistic_weights, score_quality
+from tablekit.operators.lines import BANK_FIELDS, quoted_export
+from tablekit.session import fresh_path, kept, read_table
+
+log = logging.getLogger(__name__)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,15 +129,109 @@ def bank_subscription_model(spark: SparkSession, folder: str, l2: float = 0.005)
     return logistic_weights(labelled, "_tk_y", SUBSCRIPTION_NUMERIC, SUBSCRIPTION_CATEGORICAL, l2)
 
 
-__all__ = [
-    "BANK_NUMERIC",
-    "bank_balance_describe",
-    "bank_balance_quantiles",
-    "bank_export_load",
-    "bank_job_marital_cube",
-    "bank_line_count",
-    "bank_subscription_model",
-]
+def bank_subscription_scores(spark: SparkSession, folder: str, folds: int = 5, l2: float = 0.005) -> DataFrame:
+    """Every customer line's probability of ``y = yes``, from a model that never saw the line.
+
+    Lines fall into folds by their number in the file.  Log-loss and the area under the ROC
+    curve over all lines are logged; ``bank_subscription_quality`` returns them.
+    """
+    scores = subscription_scores(spark, folder, folds, l2)
+    quality = score_quality(scores, "subscribed").first()
+    log.info("held-out subscription scores: %s lines, log-loss %s, AUC %s", *quality)
+    return scores
+
+
+def bank_subscription_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the held-out scores tell subscribers: number of lines, log-loss, area under the ROC curve."""
+    return score_quality(subscription_scores(spark, folder, 5, 0.005), "subscribed")
+
+
+def subscription_scores(spark: SparkSession, folder: str, folds: int, l2: float) -> DataFrame:
+    """Held-out scores (path, line_no, subscribed, probability), written once to the work folder."""
+    rows, _ = quoted_export(_lines(spark, folder), keep=tuple(BANK_FIELDS), require_all=True, carry=("path", "line_no"))
+    labelled = rows.withColumns({"subscribed": (F.col("y") == "yes").cast("int"), "fold": F.pmod("line_no", F.lit(folds))})
+    path = fresh_path(spark, "subscription-scores")
+    with kept(labelled) as parsed:
+        scored = held_out_scores(parsed, "fold", folds, "subscribed", SUBSCRIPTION_NUMERIC, SUBSCRIPTION_CATEGORICAL, l2)
+        scored.select("path", "line_no", "subscribed", "probability").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_fields(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The export's lines as arrays of their 17 fields without quotes, and broken lines; headers are dropped."""
+    parts = lines.select("path", "line_no", "value", F.split("value", ";", -1).alias("parts"))
+    body = parts.where(~F.coalesce(F.get("parts", F.lit(1)) == '"job"', F.lit(False)))
+    whole = F.size("parts") == len(BANK_FIELDS)
+    fields = F.transform("parts", lambda p: remove_chars(p, '"'))
+    return body.where(whole).select("path", "line_no", fields.alias("fields")), body.where(~whole).drop("parts")
+
+
+def field_profile(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per position of ``fields``: filled, missing and distinct values, and the most frequent one.
+
+    Values are counted before anything is compared, so a frequent value costs one row per task.
+    """
+    each = rows.select(F.posexplode("fields").alias("at", "value")).groupBy("at", "value").agg(F.count("*").alias("n"))
+    filled = ~F.col("value").isin("", "unknown")
+    top = F.min(F.when(filled, F.struct((-F.col("n")).alias("less"), "value")))
+    found = each.groupBy("at").agg(
+        F.sum(F.when(filled, F.col("n")).otherwise(0)).alias("filled"),
+        F.sum(F.when(filled, 0).otherwise(F.col("n"))).alias("missing"),
+        F.count_if(filled).alias("distinct_values"),
+        top.alias("top"),
+    )
+    fields = rows.sparkSession.createDataFrame(list(enumerate(names)), "at int, field string")
+    none = F.lit(0).cast("long")
+    return fields.join(found, "at", "left").select(
+        (F.col("at") + 1).alias("position"),
+        "field",
+        *[F.coalesce(c, none).alias(c) for c in ("filled", "missing", "distinct_values")],
+        F.col("top.value").alias("top_value"),
+        F.coalesce(-F.col("top.less"), none).alias("top_count"),
+    )
+
+
+def export_reports(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Field profile, good and broken lines per file, and the broken lines, all from one kept parse."""
+    target = fresh_path(spark, "bank-profile")
+    rows, broken = export_fields(_lines(spark, folder))
+    marked = rows.select("path", "line_no", "fields", F.lit(None).cast("string").alias("value"))
+    with kept(marked.unionByName(broken.withColumn("fields", F.lit(None).cast("array<string>")))) as parsed:
+        good = F.col("fields").isNotNull()
+        field_profile(parsed.where(good), BANK_FIELDS).write.parquet(f"{target}/fields")
+        files = parsed.groupBy("path").agg(F.count_if(good).alias("good_lines"), F.count_if(~good).alias("broken_lines"))
+        files.write.parquet(f"{target}/files")
+        parsed.where(~good).select("path", "line_no", "value").write.parquet(f"{target}/broken")
+    return tuple(spark.read.parquet(f"{target}/{name}") for name in ("fields", "files", "broken"))
+
+
+def bank_export_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the exports' 17 fields: missing, distinct and most frequent values."""
+    return export_reports(spark, folder)[0]
+
+
+BANK_EXPORT_PROFILE_SQL = """
+WITH s AS (SELECT string_split(value, ';') AS p FROM bank_lines),
+     g AS (SELECT p FROM s WHERE len(p) = 17 AND p[2] <> '"job"'),
+     v AS (SELECT unnest(range(1, 18))::INTEGER AS position, replace(unnest(p), '"', '') AS value FROM g),
+     c AS (SELECT position, value, count(*) AS n, value NOT IN ('', 'unknown') AS filled FROM v GROUP BY ALL),
+     h AS (SELECT unnest(range(1, 18))::INTEGER AS position, unnest(string_split(
+           'age job marital education default balance housing loan contact day month duration campaign pdays previous poutcome y', ' ')) AS field),
+     t AS (SELECT position, value, n FROM c WHERE filled QUALIFY row_number() OVER (PARTITION BY position ORDER BY n DESC, value) = 1)
+SELECT h.position, field, coalesce(sum(n) FILTER (WHERE filled), 0)::BIGINT AS filled, coalesce(sum(n) FILTER (WHERE NOT filled), 0)::BIGINT AS missing,
+       count(*) FILTER (WHERE filled) AS distinct_values, (SELECT value FROM t WHERE t.position = h.position) AS top_value,
+       coalesce((SELECT n FROM t WHERE t.position = h.position), 0) AS top_count
+FROM h LEFT JOIN c ON c.position = h.position GROUP BY h.position, field
+"""
+
+
+def bank_balance_by_education(spark: SparkSession, folder: str, error: float = 0.001) -> DataFrame:
+    """Customers, mean balance and its quartiles per education level, each within the rank ``error``."""
+    rows, _ = bank_export(spark, folder)
+    quartiles = F.percentile_approx("balance", [0.25, 0.5, 0.75], int(round(4.0 / error)))
+    return rows.groupBy("education").agg(F.count("*").alias("customers"), F.avg("balance").alias("mean_balance"), quartiles.alias("q")).select(
+        "education", "customers", "mean_balance", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))]
+    )
 
 
 def bank_subscription_by_month(spark: SparkSession, folder: str) -> DataFrame:

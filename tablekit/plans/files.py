@@ -26,14 +26,15 @@ PERSON = "name string, age int, job string"
 
 
 def csv_to_parquet(
-    spark: SparkSession, csv_folder: str, target: str, schema: str = PERSON, files: int | None = None
+    spark: SparkSession, csv_folder: str, target: str, schema: str = PERSON, files: int | None = 1
 ) -> DataFrame:
     """Load headerless CSV with a declared schema, save it as Parquet, read it back.
 
     The target is a versioned table: the new rows replace its content through a
     commit, so a rerun, or a rerun after a stop midway, leaves exactly one copy
-    visible.  Tasks write their files in parallel, or ``files`` sets their number; all
-    Parquet files of the new version are read back through a pattern.
+    visible.  It is one data file unless ``files`` gives another number; with None every task
+    writes its own, which suits large tables.  All Parquet files of the new version are read
+    back through a pattern.
     """
     rows = read_csv_declared(spark, csv_folder, schema)
     version = write_snapshot(rows, target, files=files)

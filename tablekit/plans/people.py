@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekit.operators.aggregates import describe_rows
+from tablekit.operators.lines import json_objects, person_rejects, person_valid
 from tablekit.operators.ranking import row_number_within, with_positions
-from tablekit.session import read_table
+from tablekit.session import fresh_path, read_table
 
 
 def _persons(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,3 +384,37 @@ def person_job_code_counts(spark: SparkSession, folder: str) -> DataFrame:
 PERSON_JOB_CODE_COUNTS_SQL = (
     "SELECT c.code, count(*) AS persons FROM persons p LEFT JOIN job_codes c ON p.job = c.job GROUP BY c.code"
 )
+
+
+def _cleaned(rows: DataFrame, source: str) -> DataFrame:
+    """Name and job without outer spaces, job in lower case, empty text as NULL, and a mark of the source."""
+    name, job = F.trim("name"), F.lower(F.trim("job"))
+    sources = [F.lit(int(s == source)).alias(s) for s in ("in_table", "in_lines", "in_json")]
+    return rows.select(F.nullif(name, F.lit("")).alias("name"), F.col("age").cast("long").alias("age"), F.nullif(job, F.lit("")).alias("job"), *sources)
+
+
+def merged_register(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The register merged from the people table, text files and JSON files, and the lines set aside.
+
+    Rejects are (source, path, line_no, value).
+    """
+    text, json = (read_table(spark, folder, t) for t in ("person_lines", "person_json"))
+    objects, broken = json_objects(json, "name string, age long, job string")
+    place = ["path", "line_no", "value"]
+    rejects = person_rejects(text).select(F.lit("lines").alias("source"), *place).unionAll(broken.select(F.lit("json"), *place))
+    everyone = _cleaned(read_table(spark, folder, "persons"), "in_table").unionAll(_cleaned(person_valid(text), "in_lines"))
+    counts = everyone.unionAll(_cleaned(objects, "in_json")).groupBy("name", "age", "job").agg(
+        *[F.sum(s).alias(s) for s in ("in_table", "in_lines", "in_json")]
+    )
+    codes = read_table(spark, folder, "job_codes")
+    return counts.join(codes, "job", "left").select("name", "age", "job", "code", "in_table", "in_lines", "in_json"), rejects
+
+
+def people_register(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct person of three sources, with the job's code and how often each source has it.
+
+    Malformed text and JSON lines are saved to the work folder with their path and line number.
+    """
+    register, rejects = merged_register(spark, folder)
+    rejects.write.parquet(fresh_path(spark, "register-rejects"))
+    return register

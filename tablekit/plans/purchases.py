@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +19,9 @@ from pyspark.storagelevel import StorageLevel
 
 from tablekit.functions import epoch_date, strict_utc_date, strict_utc_timestamp, utc_today
 from tablekit.operators.ranking import rank_by, row_number_within
-from tablekit.session import fresh_path, read_table
+from tablekit.session import fresh_path, kept, read_table
 from tablekit.sources import inline_table, read_versioned, write_snapshot
-from tablekit.sources.tables import commit_folder, committed_folders
+from tablekit.sources.tables import commit_folder, committed_folders, read_files
 
 SALE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -487,3 +489,46 @@ SELECT hour(strptime(sold_at, '%Y-%m-%d %H:%M:%S'))::INTEGER AS hour, count(*) A
        sum(amount)::BIGINT AS units
 FROM p GROUP BY 1
 """
+
+
+ARCHIVE_FORMATS = ("parquet", "csv", "json")
+
+
+def archive_purchases(purchases: DataFrame, target: str, formats: Sequence[str] = ARCHIVE_FORMATS, files: int | None = None) -> dict[str, str]:
+    """Save clean purchases under ``target`` in each format, and all others in ``quarantine``.
+
+    A purchase is clean when its sale time is readable and nothing is missing; it is saved
+    with that time.  Each format gets ``files`` files, by default one for each core of the
+    cluster and four at least.  Returns the new version's folder per format and for the quarantine;
+    a rerun makes new versions and leaves one copy current.
+    """
+    files = files or max(4, purchases.sparkSession.sparkContext.defaultParallelism)
+    own = once_per_purchase(purchases).withColumn(SALE_TS, strict_utc_timestamp(F.col("sold_at")))
+    with kept(own) as checked:
+        clean = F.lit(True)
+        for c in checked.columns:
+            clean &= F.col(c).isNotNull()
+        rows = checked.where(clean).withColumn("sold_at", F.col(SALE_TS)).drop(SALE_TS)
+        saved = {f: write_snapshot(rows, f"{target}/{f}", files, f) for f in formats}
+        saved["quarantine"] = write_snapshot(checked.where(~clean).drop(SALE_TS), f"{target}/quarantine")
+    return saved
+
+
+def purchase_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean purchases saved as Parquet, CSV and JSON and read back, with the format of each row."""
+    purchases = _purchases(spark, folder)
+    saved = archive_purchases(purchases, fresh_path(spark, "purchase-archive"))
+    columns = [f"{f.name} {'timestamp' if f.name == 'sold_at' else f.dataType.simpleString()}" for f in purchases.schema]
+    back = [
+        read_files(spark, f"{saved[f]}/part-*.{f}", f, ", ".join(columns)).select(F.lit(f).alias("format"), "*") for f in ARCHIVE_FORMATS
+    ]
+    return reduce(DataFrame.unionByName, back)
+
+
+PURCHASE_ARCHIVE_SQL = """
+WITH p AS (SELECT DISTINCT * FROM purchases),
+     t AS (SELECT * REPLACE (CASE WHEN regexp_full_match(sold_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                                  THEN TRY_CAST(sold_at AS TIMESTAMP) END AS sold_at) FROM p)
+SELECT unnest(['parquet', 'csv', 'json']) AS format, purchase_id, sold_at, store, product, amount, price, received_at FROM t
+WHERE sold_at IS NOT NULL AND store IS NOT NULL AND product IS NOT NULL AND amount IS NOT NULL AND price IS NOT NULL
+"""

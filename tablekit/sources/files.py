@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablekit.operators.lines import json_objects
+
 
 def read_text_folder(spark: SparkSession, folder: str, with_path: bool = False) -> DataFrame:
     """One row per line of every file under ``folder`` (recursively), column ``value``.
@@ -69,35 +71,12 @@ def read_csv_inferred(
     return df
 
 
-CORRUPT = "_corrupt_record"
-
-
 def read_json_lines(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """JSON Lines with an inferred (or given) schema, malformed lines kept apart.
-
-    Returns ``(rows, rejects)``: ``rows`` holds one row per valid JSON object line,
-    absent keys as NULL; ``rejects`` holds the text (``value``) of each malformed
-    line.  Blank lines give neither.  A line is valid if it is one JSON object in double
-    quotes with nothing after it.  The schema is inferred by the JSON reader in
-    one pass; the lines are then read as text and parsed with ``from_json``, so
-    rows and rejects come from one parse and either can be queried alone.
+    """JSON Lines files with an inferred (or given) schema, malformed lines kept apart.
+
+    Returns ``(rows, rejects)`` as ``operators.lines.json_objects`` does; ``rejects`` holds
+    the ``path`` and text (``value``) of each malformed line.
     """
-    if schema is None:
-        inferred = spark.read.option("recursiveFileLookup", "true").option("allowSingleQuotes", "false").json(path).schema
-    else:
-        inferred = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    fields = [f for f in inferred.fields if f.name != CORRUPT]
-    full = StructType(fields + [StructType.fromDDL(f"{CORRUPT} string").fields[0]])
-    lines = read_text_folder(spark, path).where(~F.col("value").rlike(r"\A[ \t\r\n]*\z"))
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
-    # The parser stops after the first value; inside brackets, text after it breaks the line.
-    wrapped = [F.concat(F.lit(a), F.col("value"), F.lit(b)) for a, b in (("[", "]"), ('{"r":', "}"))]
-    alone = F.try_parse_json(wrapped[0]).isNotNull() & F.try_parse_json(wrapped[1]).isNotNull()
-    single = alone & F.ltrim("value").startswith("{")
-    parsed = lines.select(F.from_json(F.col("value"), full, options).alias("r"), "value", single.alias("single"))
-    names = [f.name for f in fields]
-    rows = parsed.where(F.col(f"r.{CORRUPT}").isNull() & F.col("single")).select(*[F.col(f"r.{n}").alias(n) for n in names])
-    rejects = parsed.where(F.col(f"r.{CORRUPT}").isNotNull() | ~F.col("single")).select("value")
-    return rows, rejects
+    return json_objects(read_text_folder(spark, path, with_path=True), schema)

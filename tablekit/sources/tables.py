@@ -107,6 +107,18 @@ def write_versioned(df: DataFrame, table: str, batch: int, check: bool = True) -
     return _create_marker(spark, table, batch, version)
 
 
+_STAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_STAMPS = {"timestampFormat": f"{_STAMP}XXX", "timestampNTZFormat": _STAMP}
+#: Settings under which text formats give back what was written: white space, empty text, quotes, microseconds.
+LOSSLESS: dict[str, dict[str, str]] = {
+    "csv": _STAMPS
+    | {"escape": '"', "quoteAll": "true", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    # Quotes don't tell a null from text of the same letters, so it is a control character.
+    | {"nullValue": "\x01", "multiLine": "true", "header": "false", "mode": "FAILFAST"},
+    "json": _STAMPS | {"ignoreNullFields": "false", "mode": "FAILFAST"},
+}
+
+
 def write_snapshot(df: DataFrame, table: str, files: int | None = None, format: str = "parquet") -> str:
     """Replace the content of versioned ``table`` with ``df``; return the new version folder.
 
@@ -118,20 +130,32 @@ def write_snapshot(df: DataFrame, table: str, files: int | None = None, format:
     """
     spark = df.sparkSession
     version = f"{table}/s-{uuid.uuid4().hex}"
-    (df if files is None else df.repartition(files)).write.format(format).save(version)
+    (df if files is None else df.repartition(files)).write.format(format).options(**LOSSLESS.get(format, {})).save(version)
     while not _create_marker(spark, table, max(_markers(spark, table), default=0) + 1, version):
         pass  # another writer took that number
     return version
 
 
-def read_versioned(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
-    """Rows of the latest committed version; an empty frame of ``schema`` if none."""
+def read_files(spark: SparkSession, pattern: str, format: str, schema: StructType | str) -> DataFrame:
+    """Files that ``write_snapshot`` wrote in ``format``, chosen by a path or file-name pattern."""
+    return spark.read.format(format).schema(schema).options(**LOSSLESS.get(format, {})).load(pattern)
+
+
+def read_versioned(spark: SparkSession, table: str, schema: StructType | str | None = None, format: str = "parquet") -> DataFrame:
+    """Rows of the latest committed version; an empty frame of ``schema`` if none.
+
+    ``format`` is the one it was written in.  CSV and JSON need a ``schema``.
+    """
     version = current_version(spark, table)
     if version is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version in {table}")
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(version)
+    if format == "parquet":
+        return spark.read.parquet(version)
+    if schema is None:
+        raise ValueError(f"{format} files don't hold their schema; pass one")
+    return read_files(spark, version, format, schema)
 
 
 def read_parquet_folder(spark: SparkSession, folder: str) -> DataFrame:

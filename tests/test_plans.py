@@ -10,7 +10,7 @@ from tests import oracle
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "PythonUDTF", "EvalPython", "MapPartitions")
 USER_CODE = {
     "person_job_label", "person_rdd_roundtrip", "body_volume", "prose_words_flat_map",
-    "prose_frequent_words", "bank_subscription_model", "body_clusters", "character_jedi_classifier",
+    "prose_frequent_words", "bank_subscription_model", "bank_subscription_scores", "bank_subscription_quality", "body_clusters", "character_jedi_classifier",
 }
 
 
