@@ -6,7 +6,7 @@ and weight are integers, empty when unknown.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablekit.operators.schema import conform
@@ -112,3 +112,27 @@ def character_jedi_classifier(spark: SparkSession, folder: str, seed: int = 11)
         F.get(vector_to_array("probability"), 1).alias("probability"),
         "held_out",
     )
+
+
+def character_weight_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown weights filled in with the mean of the same species' nearest known heights.
+
+    Known weights are first summed per species and height, which leaves few rows however
+    large a species is.  For each height in question the nearest known one below and the
+    nearest above are then looked up in order.
+    """
+    own = _characters(spark, folder).select("name", "species", "height", "weight")
+    seen = own.where(F.col("height").isNotNull()).groupBy("species", "height").agg(F.sum("weight").alias("sum"), F.count("weight").alias("n"))
+    known = F.when(F.col("n") > 0, F.struct("height", "sum", "n"))
+    order = Window.partitionBy("species").orderBy("height")
+    below = F.last(known, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    above = F.first(known, ignorenulls=True).over(order.rowsBetween(0, Window.unboundedFollowing))
+    near = seen.select("species", "height", below.alias("below"), above.alias("above"))
+    down, up = F.col("height") - F.col("below.height"), F.col("above.height") - F.col("height")
+    both = (F.col("below.sum") + F.col("above.sum")) / (F.col("below.n") + F.col("above.n"))
+    lower, upper = (F.col(f"{side}.sum") / F.col(f"{side}.n") for side in ("below", "above"))
+    mean = F.when(F.col("above").isNull() | (down < up), lower).when(F.col("below").isNull() | (up < down), upper).otherwise(both)
+    means = near.select(F.col("species").alias("s"), F.col("height").alias("h"), mean.alias("mean"))
+    found = own.join(means, F.col("species").eqNullSafe(F.col("s")) & (F.col("height") == F.col("h")), "left")
+    estimated = F.col("weight").isNull() & F.col("mean").isNotNull()
+    return found.select("name", "species", "height", F.coalesce(F.col("weight").cast("double"), "mean").alias("weight"), estimated.alias("estimated"))

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -21,7 +21,7 @@ from tablekit.functions import epoch_date, strict_utc_date, strict_utc_timestamp
 from tablekit.operators.ranking import rank_by, row_number_within
 from tablekit.session import fresh_path, kept, read_table
 from tablekit.sources import inline_table, read_versioned, write_snapshot
-from tablekit.sources.tables import commit_folder, committed_folders, read_files
+from tablekit.sources.tables import commit_folder, folders_since, read_files
 
 SALE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -157,6 +157,9 @@ FROM p GROUP BY 1, 2
 
 REPORT_SCHEMA = "sale_date date, store string, purchases bigint, units bigint, revenue bigint"
 LEDGER_SCHEMA = "purchase_id bigint, sale_date date"
+#: Batches after which the report is folded into one folder, and how such folders are named.
+FOLD_AFTER = 16
+FOLDED = "base"
 
 
 def merge_batch(spark: SparkSession, batch_rows: DataFrame, report: str) -> bool:
@@ -169,7 +172,8 @@ def merge_batch(spark: SparkSession, batch_rows: DataFrame, report: str) -> bool
 
     Each batch writes its own ids and its own additions to the report's (sale_date, store)
     rows, and one marker makes both current.  If another writer commits first, the batch is
-    counted anew against the ledger as it then is.
+    counted anew against the ledger as it then is.  After ``FOLD_AFTER`` batches they are
+    folded into one, so a batch opens a bounded number of folders.
     """
     arrived = (
         once_per_purchase(with_sale_time(batch_rows.select("purchase_id", "sold_at", "store", "amount", "price")))
@@ -180,7 +184,7 @@ def merge_batch(spark: SparkSession, batch_rows: DataFrame, report: str) -> bool
     try:
         dates = [r[0] for r in arrived.select("sale_date").distinct().collect()]
         while dates:
-            folders = committed_folders(spark, report)
+            folders = folders_since(spark, report, FOLDED)
             fresh = arrived
             if folders:
                 ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{folder}/ledger" for folder in folders.values()])
@@ -193,20 +197,40 @@ def merge_batch(spark: SparkSession, batch_rows: DataFrame, report: str) -> bool
             fresh.select("purchase_id", "sale_date").sortWithinPartitions("sale_date").write.parquet(f"{folder}/ledger")
             daily_store_totals(fresh).write.parquet(f"{folder}/added")
             if commit_folder(spark, report, batch, folder):
+                if len(folders) + 1 >= FOLD_AFTER:
+                    fold_batches(spark, report)
                 return True
         return False
     finally:
         arrived.unpersist()
 
 
+def fold_batches(spark: SparkSession, report: str) -> bool:
+    """Replace the committed batches by one that holds them all; False if another writer commits first.
+
+    Readers and later batches start from it.  Nothing is deleted.
+    """
+    folders = folders_since(spark, report, FOLDED)
+    batch = max(folders, default=0) + 1
+    folder = f"{report}/{FOLDED}{batch:020d}-{uuid.uuid4().hex}"
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(*[f"{f}/ledger" for f in folders.values()])
+    ledger.repartitionByRange("sale_date", "purchase_id").sortWithinPartitions("sale_date").write.parquet(f"{folder}/ledger")
+    _summed(spark, folders.values()).write.parquet(f"{folder}/added")
+    return commit_folder(spark, report, batch, folder)
+
+
+def _summed(spark: SparkSession, folders: Iterable[str]) -> DataFrame:
+    added = spark.read.schema(REPORT_SCHEMA).parquet(*[f"{folder}/added" for folder in folders])
+    measures = ("purchases", "units", "revenue")
+    return added.groupBy("sale_date", "store").agg(*[F.sum(m).alias(m) for m in measures])
+
+
 def read_merged(spark: SparkSession, report: str) -> DataFrame:
     """The daily report: the sum of what each committed batch added."""
-    folders = committed_folders(spark, report).values()
+    folders = folders_since(spark, report, FOLDED).values()
     if not folders:
         return spark.createDataFrame([], REPORT_SCHEMA)
-    added = spark.read.schema(REPORT_SCHEMA).parquet(*[f"{folder}/added" for folder in folders])
-    measures = ("purchases", "units", "revenue")
-    return added.groupBy("sale_date", "store").agg(*[F.sum(m).alias(m) for m in measures])
+    return _summed(spark, folders)
 
 
 def merge_by_arrival_day(spark: SparkSession, purchases: DataFrame, report: str) -> DataFrame:
@@ -236,6 +260,38 @@ def purchase_daily_totals_merge(spark: SparkSession, folder: str, report: str |
 PURCHASE_DAILY_TOTALS_MERGE_SQL = PURCHASE_DAILY_STORE_TOTALS_SQL
 
 
+def purchase_unusual_days(spark: SparkSession, folder: str, times: float = 5.0) -> DataFrame:
+    """Days on which a store's units lie more than ``times`` its usual spread from its usual units.
+
+    Usual is the median over all sale dates, days without a sale counting 0, and the spread
+    is the median distance from it.  A store has one row per day, so its days travel together.
+    """
+    cols = ["purchase_id", "sold_at", "store", "amount", "price"]
+    days = daily_store_totals(_readable_once(spark, folder, cols)).select("sale_date", "store", F.coalesce("units", F.lit(0)).alias("units"))
+    dates = days.agg(F.array_sort(F.collect_set("sale_date")).alias("dates"))
+    sold = days.groupBy("store").agg(F.map_from_entries(F.collect_list(F.struct("sale_date", "units"))).alias("sold"))
+    # One row on the right, holding one date per day of trade.
+    every = sold.join(F.broadcast(dates)).select("store", F.explode("dates").alias("sale_date"), "sold")
+    units = every.select("store", "sale_date", F.coalesce(F.col("sold")[F.col("sale_date")], F.lit(0)).alias("units"))
+    usual = Window.partitionBy("store")
+    spread = units.withColumn("usual", F.median("units").over(usual))
+    away = F.abs(F.col("units") - F.col("usual"))
+    judged = spread.withColumn("spread", F.median(away).over(usual))
+    return judged.where((F.col("spread") > 0) & (away > times * F.col("spread"))).select("sale_date", "store", "units", "usual", "spread")
+
+
+PURCHASE_UNUSUAL_DAYS_SQL = (
+    "WITH d AS (" + PURCHASE_DAILY_STORE_TOTALS_SQL + """),
+     g AS (SELECT s.store, t.sale_date FROM (SELECT DISTINCT store FROM d) s CROSS JOIN (SELECT DISTINCT sale_date FROM d) t),
+     u AS (SELECT g.store, g.sale_date, coalesce(d.units, 0) AS units FROM g
+           LEFT JOIN d ON g.store IS NOT DISTINCT FROM d.store AND g.sale_date = d.sale_date),
+     m AS (SELECT *, median(units) OVER (PARTITION BY store) AS usual FROM u),
+     a AS (SELECT *, median(abs(units - usual)) OVER (PARTITION BY store) AS spread FROM m)
+SELECT sale_date, store, units, usual, spread FROM a WHERE spread > 0 AND abs(units - usual) > 5 * spread
+"""
+)
+
+
 # --- week comparisons, counts and labels ----------------------------------------------
 
 FIRST_WEEK = (dt.date(2024, 3, 1), dt.date(2024, 3, 7))

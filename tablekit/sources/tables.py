@@ -78,6 +78,19 @@ def committed_folders(spark: SparkSession, table: str) -> dict[int, str]:
     return {batch: _read_text(spark, path) for batch, path in sorted(_markers(spark, table).items())}
 
 
+def folders_since(spark: SparkSession, table: str, base: str) -> dict[int, str]:
+    """Like ``committed_folders``, from the latest one on whose name starts with ``base``; all if none does.
+
+    Markers are read from the newest back, so the cost doesn't grow with the table's age.
+    """
+    found = {}
+    for batch, path in sorted(_markers(spark, table).items(), reverse=True):
+        found[batch] = _read_text(spark, path)
+        if found[batch].rsplit("/", 1)[-1].startswith(base):
+            break
+    return dict(sorted(found.items()))
+
+
 def commit_folder(spark: SparkSession, table: str, batch: int, folder: str) -> bool:
     """Make ``folder`` current as the rows of ``batch``; False if that batch is committed already."""
     return _create_marker(spark, table, batch, folder)

@@ -97,3 +97,17 @@ def test_sizes_are_summed_as_stored(spark, tmp_path):
     spark.createDataFrame(rows, "id long, width double, height double, depth double, material string, color string").write.parquet(f"{tmp_path}/bodies.parquet")
     found = bodies.body_color_summary(spark, str(tmp_path)).first()
     assert tuple(found)[1:] == (2, pytest.approx(2.5), pytest.approx(0.03), pytest.approx(3.333))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_weight_estimates(spark, scale):
+    folder = oracle.data_dir(scale)
+    rows = [(c[0], c[6], c[1], c[2]) for c in brute.characters(folder)]
+    want = Counter()
+    for name, species, height, weight in rows:
+        known = [(abs(h - height), w) for _, s, h, w in rows if s == species and h is not None and w is not None] if weight is None and height is not None else []
+        near = [w for d, w in known if d == min(known)[0]]
+        value = weight if weight is not None else sum(near) / len(near) if near else None
+        want[name, species, height, value and round(value, 6), bool(near)] += 1
+    got = characters.character_weight_estimates(spark, folder).collect()
+    assert Counter((r.name, r.species, r.height, r.weight and round(r.weight, 6), r.estimated) for r in got) == want

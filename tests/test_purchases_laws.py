@@ -93,3 +93,17 @@ def test_merge_batch_with_no_readable_sale(spark):
     report = fresh_path(spark, "merge_empty")
     got = [tuple(r) for r in purchases.merge_by_arrival_day(spark, df, report).collect()]
     assert got == [(dt.date(2024, 3, 1), "s1", 1, 3, 6)]
+
+
+def test_merge_opens_few_folders(spark, monkeypatch):
+    monkeypatch.setattr(purchases, "FOLD_AFTER", 3)
+    # Made-up purchases, one a day; the first comes again every day.
+    rows = [(i, f"2024-03-{i + 1:02} 10:00:00", "s", 2, 5) for i in range(9)]
+    report = fresh_path(spark, "merge_fold")
+    for i in range(9):
+        table = spark.createDataFrame([rows[i], rows[0]], "purchase_id long, sold_at string, store string, amount int, price int")
+        assert purchases.merge_batch(spark, table, report)
+        assert not purchases.merge_batch(spark, table, report)
+        assert len(purchases.folders_since(spark, report, purchases.FOLDED)) <= 3
+    assert sorted(r.sale_date.day for r in purchases.read_merged(spark, report).collect()) == list(range(1, 10))
+    assert {tuple(r)[1:] for r in purchases.read_merged(spark, report).collect()} == {("s", 1, 2, 10)}
