@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ LABELS = re.compile(
     r"|subscribe|login|search|complementary|contentinfo)(?:$|[\s_-])",
     re.IGNORECASE,
 )
-_TOP = {(), ("html",), ("html", "body"), ("body",)}
+_ARTICLE = {"article", "main"}
 _CLOSES_SELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 
 
@@ -59,24 +60,54 @@ def _labelled(tag: str, attributes: str, main: bool) -> bool:
     return False
 
 
+class Path:
+    """The block-level tags that lead to a text, as a chain, so that deep pages cost no more than flat ones."""
+
+    def __init__(self, above: Path | None, tag: str) -> None:
+        self.above, self.tag = above, tag
+        self.inside: bool = tag in _ARTICLE or above is not None and above.inside
+        self.top = above is None or above.top and tag in {"html", "body"}
+        self._below: dict[str, Path] = {}
+
+    def below(self, tag: str) -> Path:
+        """The path one tag further; the same object each time."""
+        if tag not in self._below:
+            self._below[tag] = Path(self, tag)
+        return self._below[tag]
+
+
 class Block(NamedTuple):
     """A stretch of text between block-level tags, with the tags that lead to it."""
 
-    path: tuple[str, ...]
+    path: Path
     text: str
 
 
+class Element(NamedTuple):
+    """An open tag: where it is, whether it is left out, and its nearest block-level element's place on the stack."""
+
+    tag: str
+    path: Path
+    apart: bool
+    block: int
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks in order, without those in menus, forms, adverts and the like."""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = [("", False)]
+    stack = [Element("", Path(None, ""), False, 0)]
+    opened: Counter[str] = Counter()
     text: list[str] = []
 
     def flush() -> None:
         joined = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if joined and not stack[-1][1]:
-            blocks.append(Block(tuple(tag for tag, _ in stack[1:] if tag not in INLINE), joined))
+        if joined and not stack[-1].apart:
+            blocks.append(Block(stack[-1].path, joined))
+
+    def leave(depth: int) -> None:
+        opened.subtract(e.tag for e in stack[depth:])
+        del stack[depth:]
 
     at = 0
     while found := _TAG.search(page, at):
@@ -90,10 +121,8 @@ def text_blocks(page: str) -> list[Block]:
         elif tag in {"br", "img"}:
             text.append(" ")
         if found[1]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
             continue
         if tag in RAW:
             close = re.compile(f"</{re.escape(tag)}[^>]*>", re.IGNORECASE).search(page, at)
@@ -101,24 +130,35 @@ def text_blocks(page: str) -> list[Block]:
             continue
         if tag in VOID or found[3].endswith("/") and tag in INLINE:
             continue
-        if tag not in INLINE:
-            ends = _CLOSES_SELF.get(tag, {"p"})
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth][0] in ends:
-                    del stack[depth:]
-                    break
-                if stack[depth][0] not in INLINE:
-                    break
-        main = any(t in {"article", "main"} for t, _ in stack)
+        if tag not in INLINE and stack[stack[-1].block].tag in _CLOSES_SELF.get(tag, {"p"}):
+            leave(stack[-1].block)
+        inner = stack[-1]
+        main = inner.path.inside
         labelled = _labelled(tag, found[3], main)
         apart = tag in APART or (tag == "header" and not main) or (tag not in {"html", "body", "article", "main"} and labelled)
-        apart |= tag == "article" and any(t == "article" for t, _ in stack) and labelled
-        stack.append((tag, stack[-1][1] or apart))
+        apart |= tag == "article" and opened["article"] > 0 and labelled
+        inline = tag in INLINE
+        stack.append(
+            Element(tag, inner.path if inline else inner.path.below(tag), inner.apart or apart, inner.block if inline else len(stack))
+        )
+        opened[tag] += 1
     text.append(page[at:])
     flush()
     return blocks
 
 
+def _leads_through(path: Path, known: dict[Path, bool]) -> bool:
+    """Whether a path is, or leads through, one that is ``known`` to; ``known`` takes up all that it meets."""
+    passed: list[Path] = []
+    at: Path | None = path
+    while at is not None and at not in known:
+        passed.append(at)
+        at = at.above
+    found = at is not None and known[at]
+    known.update(dict.fromkeys(passed, found))
+    return found
+
+
 def main_text(page: str) -> str:
     """The article's blocks, one a line; empty where the page has no text.
 
@@ -142,16 +182,17 @@ def main_text(page: str) -> str:
     weights = np.exp(-0.5 * np.arange(-1, 2) ** 2 / 0.25)
     smoothed = [np.convolve(np.pad(x / count, 1), weights / weights.sum(), "valid") for x in (length, marks + 1)]
     fused = smoothed[0] * smoothed[1]
-    inside = np.array([bool({"article", "main"} & {*p}) for p in paths])
+    inside = np.array([p.inside for p in paths])
     if inside.any():
         fused = np.where(inside, fused, 0)
     chosen = fused >= min(fused.max(), fused.std())
-    homes = {paths[i][:-1] for i in np.flatnonzero(chosen)}
-    direct = chosen & np.array([p[:-1] in _TOP for p in paths])
+    homes = {paths[i].above or paths[i] for i in np.flatnonzero(chosen)}
+    direct = chosen & np.array([(p.above or p).top for p in paths])
     if 2 * length[direct].sum() < length[chosen].sum():
-        homes -= _TOP
+        homes = {h for h in homes if not h.top}
     near = inside if inside.any() else ~inside
-    content = {p for i, p in enumerate(paths) if chosen[i] or near[i] and any(p[: len(h)] == h for h in homes)}
+    within = dict.fromkeys(homes, True)
+    content = {p for i, p in enumerate(paths) if chosen[i] or near[i] and _leads_through(p, within)}
     return "\n".join(text for path, text in blocks if path in content)
 
 

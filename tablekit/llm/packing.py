@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,23 +36,47 @@ def byte_level_encoding(vocabulary: bytes) -> object:
     return tiktoken.Encoding("byte level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+def text_encoder(vocabulary: bytes) -> Callable[[str], np.ndarray]:
+    """A function from a text to its ids, also for texts with runs of white space of any length.
+
+    Splitting a run of about a million blanks exceeds the fast encoder's stack.  The
+    ``tokenizers`` library splits without one and gives the same ids, only slower.
+    """
+    from tokenizers import Tokenizer
+
+    fast, steady = byte_level_encoding(vocabulary), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            if not steady:
+                steady.append(Tokenizer.from_buffer(vocabulary))
+            return np.array(steady[0].encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
+
+
 def token_table(docs: DataFrame, vocabulary_path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenize each text once and keep the ids in a table of the shared work folder.
 
     Columns: id, part (the task's partition), before (ids earlier in that partition),
     size and ids (little-endian, two bytes each where the vocabulary allows it, else four).
+    Each row of ``docs`` gives one, repeated rows and null ids included; a null or empty text
+    holds the end id alone.
     """
     spark = docs.sparkSession
     with open(vocabulary_path, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
 
+    kind = "<u2" if byte_level_encoding(vocabulary.value).max_token_value < 1 << 16 else "<u4"
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(vocabulary.value)
-        kind = "<u2" if encoding.max_token_value < 1 << 16 else "<u4"
+        encode = text_encoder(vocabulary.value)
         end = np.array([end_id], dtype=kind).tobytes()
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            found = [encoding.encode_to_numpy(x.as_py() or "", allowed_special="all").astype(kind).tobytes() + end for x in batch.column(1)]
+            found = [encode(x.as_py() or "").astype(kind).tobytes() + end for x in batch.column(1)]
             size = np.array([len(x) // len(end) for x in found], dtype=np.int64)
             first = before + np.cumsum(size) - size
             before += int(size.sum())
@@ -61,10 +85,10 @@ def token_table(docs: DataFrame, vocabulary_path: str, end_id: int = 0, id_col:
                 names=["id", "part", "before", "size", "ids"],
             )
 
-    kind = docs.schema[id_col].dataType.simpleString()
+    id_type = docs.schema[id_col].dataType.simpleString()
     path = fresh_path(spark, "tokens")
     docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        scan, f"id {kind}, part int, before long, size long, ids binary"
+        scan, f"id {id_type}, part int, before long, size long, ids binary"
     ).write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
@@ -75,7 +99,7 @@ def pack(tokens: DataFrame, length: int = 1024) -> DataFrame:
     ``tokens`` is a :func:`token_table`.  Its partitions' totals, summed in order, give each
     partition's place in the stream, and so each document's.  A document that crosses a
     cut is returned as several pieces.  Only the last sequence can be short, and nothing is
-    left out.
+    left out; an empty table has no pieces.
 
     Returns one row per piece: id, start (the document's ids before it), length,
     doc_tokens (all of the document's ids), sequence, offset (the piece's place in it) and

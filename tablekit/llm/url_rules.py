@@ -32,17 +32,18 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"^(?s:.*?)://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _host_suffixes(host: Column) -> Column:
+def _host_suffixes(host: Column, most: int) -> Column:
+    """The host and its parent domains, of ``most`` labels at the longest."""
     labels = F.split(host, r"\.", -1)
     return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
+        F.sequence(F.greatest(F.size(labels) - (most - 1), F.lit(1)), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
 
 
-def _path_prefixes(path: Column, lengths: list[int]) -> Column:
-    """Prefixes of a path that end with a slash, the empty one, and those of the given lengths."""
-    parts = F.split(path, "/", -1)
+def _path_prefixes(path: Column, most: int, lengths: list[int]) -> Column:
+    """Prefixes of a path that end with one of its first ``most`` slashes, the empty one, and those of the given lengths."""
+    parts = F.split(path, "/", most + 1)
     folders = F.transform(
         F.sequence(F.lit(0), F.size(parts) - 1),
         lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, 1, i), "/"), F.lit("/"))),
@@ -64,7 +65,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     empty host and path and get ``default``.
 
     Each distinct host and path is expanded once, so a popular address costs no more than a
-    rare one.  Expressions meet rules on the first 32 bits of a SHA-256 digest; the whole
+    rare one, and no further than the longest rule reaches.  Expressions meet rules on the first 32 bits of a SHA-256 digest; the whole
     digest then confirms the match.
     """
     known = rules.where(F.col("host").isNotNull() & F.col("path").isNotNull()).select(
@@ -73,14 +74,16 @@ def judge_urls(urls: DataFrame, rules: DataFrame, url_col: str = "url", default:
     # A rule path ends with a slash as a rule; the lengths of the others are few.
     odd = known.where(~F.col("rule_path").endswith("/") & (F.col("rule_path") != ""))
     lengths = sorted(r[0] for r in odd.select(F.length("rule_path")).distinct().collect())
+    longest = [F.max(F.size(F.split(c, by, -1))) for c, by in (("rule_host", r"\."), ("rule_path", "/"))]
+    labels, parts = (n or 1 for n in known.agg(*longest).first())
     text = F.concat("rule_host", F.lit("\n"), "rule_path")
     keyed = known.withColumns({"rule_digest": F.sha2(text, 256)}).withColumn("short", F.substring("rule_digest", 1, SHORT_HEX))
 
     parsed = urls.withColumns({"host": url_host(F.col(url_col)), "path": url_path(F.col(url_col))})
     addresses = parsed.select("host", "path").distinct()
     expressions = (
-        addresses.select("host", "path", F.explode(_host_suffixes(F.col("host"))).alias("suffix"))
-        .select("host", "path", "suffix", F.explode(_path_prefixes(F.col("path"), lengths)).alias("prefix"))
+        addresses.select("host", "path", F.explode(_host_suffixes(F.col("host"), labels)).alias("suffix"))
+        .select("host", "path", "suffix", F.explode(_path_prefixes(F.col("path"), parts, lengths)).alias("prefix"))
         .withColumn("digest", F.sha2(F.concat("suffix", F.lit("\n"), "prefix"), 256))
         .withColumn("short", F.substring("digest", 1, SHORT_HEX))
     )

@@ -215,3 +215,17 @@ def test_vocabulary_folder(monkeypatch):
     monkeypatch.setenv("TOKENIZER_DIR", "/vocabularies")
     assert packing.vocabulary_file("x") == "/vocabularies/x"
     assert packing.vocabulary_file("x", "/a") == "/a/x"
+
+
+def test_long_runs_of_blanks_are_packed(spark):
+    from tokenizers import Tokenizer
+
+    texts = ["a" + " " * 1_500_000 + "b", "\n" * 1_200_000, "plain words", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = packing.vocabulary_file("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    tokens = packing.token_table(docs, path)
+    for row in tokens.collect():
+        want = library.encode(texts[row.id] or "", add_special_tokens=False).ids
+        assert np.frombuffer(row.ids, dtype=f"<u{len(row.ids) // row.size}").tolist() == [*want, 0]
+    assert packing.pack(tokens).agg(F.sum("length")).first()[0] == tokens.agg(F.sum("size")).first()[0]

@@ -1,5 +1,7 @@
 """URL rules, vector links and page texts against plain Python."""
 
+import time
+
 import numpy as np
 
 from tablekit.llm.main_text import extract_main_text, main_text
@@ -125,3 +127,24 @@ def test_pages_without_text(spark):
     got = {r.page_id: r.text for r in extract_main_text(table).collect()}
     assert {i: t for i, t in got.items() if i != 7} == {1: "", 2: "", 3: "<p", 4: "just words", 5: "deep", 6: ""}
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_pages_with_very_many_open_tags():
+    for page, want in {
+        "<div>" * 100_000 + "deep": "deep",
+        "<div>" * 20_000 + "</span>" * 20_000 + "deep": "deep",
+        "<i>" * 20_000 + "<p>x</p>" * 20_000: "\n".join("x" * 20_000),
+    }.items():
+        began = time.monotonic()
+        assert main_text(page) == want
+        assert time.monotonic() - began < 20
+
+
+def test_urls_of_very_many_folders_and_labels(spark):
+    long = [("http://a.com/b/" + "x/" * 100_000, "a.com/b/"), ("http://" + "w." * 50_000 + "a.com/b/c", "a.com/b/"), ("http://a.com/", None)]
+    urls = spark.createDataFrame(long, "url string, want string")
+    rules = spark.createDataFrame([("a.com", "/b/", "block"), (None, "/", "block")], "host string, path string, verdict string")
+    began = time.monotonic()
+    assert [r.rule == r.want for r in judge_urls(urls, rules).collect()] == [True] * 3
+    assert time.monotonic() - began < 60
+    assert judge_urls(urls, rules.limit(0)).where("rule is null and verdict = 'allow'").count() == 3
