@@ -135,7 +135,7 @@ def bank_subscription_scores(spark: SparkSession, folder: str, folds: int = 5, l
     Lines fall into folds by their number in the file.  Log-loss and the area under the ROC
     curve over all lines are logged; ``bank_subscription_quality`` returns them.
     """
-    scores = subscription_scores(spark, folder, folds, l2)
+    scores = _held_out_lines(spark, folder, folds, l2)
     quality = score_quality(scores, "subscribed").first()
     log.info("held-out subscription scores: %s lines, log-loss %s, AUC %s", *quality)
     return scores
@@ -143,10 +143,10 @@ def bank_subscription_scores(spark: SparkSession, folder: str, folds: int = 5, l
 
 def bank_subscription_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well the held-out scores tell subscribers: number of lines, log-loss, area under the ROC curve."""
-    return score_quality(subscription_scores(spark, folder, 5, 0.005), "subscribed")
+    return score_quality(_held_out_lines(spark, folder, 5, 0.005), "subscribed")
 
 
-def subscription_scores(spark: SparkSession, folder: str, folds: int, l2: float) -> DataFrame:
+def _held_out_lines(spark: SparkSession, folder: str, folds: int, l2: float) -> DataFrame:
     """Held-out scores (path, line_no, subscribed, probability), written once to the work folder."""
     rows, _ = quoted_export(_lines(spark, folder), keep=tuple(BANK_FIELDS), require_all=True, carry=("path", "line_no"))
     labelled = rows.withColumns({"subscribed": (F.col("y") == "yes").cast("int"), "fold": F.pmod("line_no", F.lit(folds))})
