@@ -146,6 +146,8 @@ def shared_anchors(texts: DataFrame, length: int, group_bytes: int) -> DataFrame
             name = batch.column(0).to_numpy()
             for low, high in words.chunks(texts, group_bytes):
                 found = _stretches(texts[low:high], length)
+                if not len(found.first):
+                    continue
                 order = np.lexsort((found.doc, found.anchor))
                 anchor, doc = found.anchor[order], found.doc[order]
                 new = np.ones(len(order), dtype=bool)

@@ -57,6 +57,13 @@ def test_repeats_match_every_window(odd_docs, odd_texts):
     assert got == removed(odd_texts, 13)
 
 
+def test_repeats_are_the_same_for_any_group_size(odd_docs, odd_texts):
+    expected = removed(odd_texts, 13)
+    for group_bytes in (1, 2_000):
+        got = {r.doc_id: (r.n_words, r.n_removed, r.text) for r in remove_repeats(odd_docs, group_bytes=group_bytes).collect()}
+        assert got == expected
+
+
 def test_repeats_with_overlapping_contexts(spark):
     rng = np.random.default_rng(3)
     base = [f"t{x}" for x in rng.integers(0, 50, 200)]
@@ -86,6 +93,14 @@ def test_passages_with_similar_hashes_stay(spark):
     assert remove_repeats(docs).where("n_removed > 0").count() == 0
 
 
+def test_repeats_beside_columns_of_any_name(spark):
+    text = " ".join(map(str, range(20)))
+    rows = [(i, text, i, [i], "x", i) for i in (1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, doc long, anchors array<long>, id string, n_removed long")
+    got = {r.doc_id: r for r in remove_repeats(docs).collect()}
+    assert [(got[i].doc, got[i].anchors, got[i].id, got[i].n_removed) for i in (1, 2)] == [(1, [1], "x", 0), (2, [2], "x", 20)]
+
+
 def test_rows_that_share_an_id_or_have_none(spark):
     text = " ".join(map(str, range(20)))
     rows = [(5, text), (5, text), (5, text + " more"), (None, text), (6, text)]
