@@ -50,66 +50,78 @@ def test_tree_beats_frequencies_on_held_out_texts(spark, sf001):
     assert found[0] > found[1]
 
 
-def test_contexts_that_repeat_are_kept(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.2)
-    texts = [(i, f"a a a a rare{i % 3} a next{i % 3} a") for i in range(30)]
-    texts += [(50, "a a a a rare1 a next1 a"), (51, "a a a a rare1 a next2 a")]
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
-    got = {r.id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 50).collect()}
-    tokens, total = Counter(w for i, t in texts if i < 50 for w in [*t.split(), None]), 9 * 30
-    unseen = 1 / (total + 2)
-    share = {w: math.log10(n / total * (1 - unseen)) for w, n in tokens.items()}
-    plain = sum(share[w] for w in [*texts[-1][1].split(), None])
-    sure, rest = math.log10(9.25 / 10), math.log10(0.75 / 10)
-    # "a" is likely anywhere, so only the contexts before "next" and the end are kept.
-    assert got[50] == pytest.approx(plain + sure - share["next1"] + sure - share[None])
-    assert got[51] == pytest.approx(plain + rest + sure - share[None])
-
-
-@pytest.mark.parametrize("common", [suffix_tree.COMMON_SHARE, 0.05])
-def test_contexts_of_all_words_are_kept(spark, monkeypatch, common):
-    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", common)
+def tree_scores(texts, train, share, worth):
+    """Log10 probabilities of texts by a suffix tree written down plainly, and its longest context."""
+    tokens = {i: (*t.split(), None) for i, t in texts}
+    total = sum(len(tokens[i]) for i in train)
+    seen = Counter(t[a:b] for t in (tokens[i] for i in train) for b in range(1, len(t) + 1) for a in range(b))
+    common = {s for s, n in seen.items() if n >= total * share}
+    once = sum(len(s) == 1 and n == 1 for s, n in seen.items())
+    unseen = (once + 1) / (total + 2)
+    least = max(worth * math.log2(total), total * share)
+    after = {}
+    for s in common:
+        after.setdefault(s[:-1], []).append(s[-1])
+    kept = {}
+
+    def chance(context, word):
+        if not context:
+            n = seen[(word,)]
+            return n / total * (1 - unseen) if n else unseen
+        shorter = chance(context[1:], word)
+        if context not in kept:
+            return shorter
+        own = max(0, seen[(*context, word)] - 0.75) / seen[context] if (*context, word) in common else 0
+        return own + kept[context] * shorter
+
+    for length in range(1, max(map(len, tokens.values()))):
+        before = len(kept)
+        for c in [c for c in common if len(c) == length and c in after]:
+            left = 1 - sum(seen[(*c, w)] - 0.75 for w in after[c]) / seen[c]
+            old = {w: chance(c[1:], w) for w in after[c]}
+            new = {w: (seen[(*c, w)] - 0.75) / seen[c] + left * old[w] for w in old}
+            saved = sum(new[w] * math.log2(new[w] / old[w]) for w in old) + left * (1 - sum(old.values())) * math.log2(left)
+            if seen[c] * saved >= least:
+                kept[c] = left
+        if len(kept) == before:
+            break
+    choices = [s[0] for s in seen if len(s) == 1] + ["unseen"]
+    assert all(sum(chance(c, w) for w in choices) == pytest.approx(1) for c in kept)
+    depth = max(map(len, kept), default=0)
+    scores = {i: sum(math.log10(chance(t[max(0, j - depth) : j], t[j])) for j in range(len(t))) for i, t in tokens.items()}
+    return scores, depth
+
+
+@pytest.mark.parametrize("share", [suffix_tree.COMMON_SHARE, 0.004, 0.02])
+def test_tree_equals_a_plain_one(spark, monkeypatch, share):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", share)
+    monkeypatch.setattr(suffix_tree, "WORTH", 0.3)
     rng = np.random.default_rng(5)
     texts = []
-    for i in range(60):
-        own = rng.integers(0, 12, rng.integers(0, 30)).tolist()
-        for j in range(2, len(own)):
-            own[j] = own[j] if rng.random() < 0.4 else (own[j - 1] * 5 + own[j - 2] // 6) % 12
-        texts.append((i, " ".join(f"w{x}" for x in own)))
-    tokens = {i: [*t.split(), None] for i, t in texts}
-    counts = Counter(w for i, own in tokens.items() if i < 40 for w in own)
-    after = {}
-    for i, own in tokens.items():
-        for j in range(1, len(own)) if i < 40 else ():
-            for k in range(1, min(j, 2) + 1):
-                after.setdefault(tuple(own[j - k : j]), Counter())[own[j]] += 1
-    unseen = (sum(n == 1 for n in counts.values()) + 1) / (counts.total() + 2)
-    plain = {w: n / counts.total() * (1 - unseen) for w, n in counts.items()}
-    share = {c: {w: (n - 0.75) / seen.total() for w, n in seen.items()} for c, seen in after.items()}
-    kept = {c for c, own in share.items() if sum(p * math.log2(p / plain[w]) for w, p in own.items()) >= 0.5}
-    assert {len(c) for c in kept} == {1, 2} and len(kept) < len(share)
-
-    def score(own, j):
-        base = plain.get(own[j], unseen)
-        for k in range(min(j, 2), 0, -1):
-            if (c := tuple(own[j - k : j])) in kept:
-                return math.log10(share[c].get(own[j], (1 - sum(share[c].values())) * base))
-        return math.log10(base)
-
-    docs = spark.createDataFrame(texts, "doc_id long, text string")
-    got = {r.id: r.score for r in suffix_tree.score_texts(docs, F.col("doc_id") < 40).collect()}
-    assert got == {i: pytest.approx(sum(score(own, j) for j in range(len(own)))) for i, own in tokens.items()}
+    for i in range(90):
+        own = rng.integers(0, 6, rng.integers(0, 30)).tolist()
+        for j in range(3, len(own)):
+            own[j] = own[j] if rng.random() < 0.2 else (own[j - 1] + own[j - 2] * own[j - 3]) % 6
+        texts.append((i, " ".join(f"w{x}" if x or i % 7 else f"rare{i}" for x in own)))
+    want, depth = tree_scores(texts, range(70), share, 0.3)
+    assert depth > (2 if share < 0.01 else 0)
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
+    for r in suffix_tree.score_texts(docs, F.col("doc_id") < 70).collect():
+        assert r.score == pytest.approx(want[r.id])
 
 
 def test_next_words_with_similar_hashes(spark, monkeypatch):
-    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.2)
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
     found = split([f"w{i}".encode() for i in range(200_000)])
     hashed = hashes(found.data, found.start, found.end) & np.uint64(0x7FFFFFFF)
     order = np.argsort(hashed, kind="stable")
     same = np.flatnonzero(np.diff(hashed[order]) == 0)[0]
     texts = [(i, f"before w{order[same + i % 2]}") for i in range(20)] + [(i, "a " * 40) for i in range(20, 40)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    assert suffix_tree.score_texts(docs, F.lit(True)).where("score > base_score").count() >= 20
+    found = suffix_tree.score_texts(docs, F.lit(True)).collect()
+    assert sum(r.score > r.base_score for r in found) >= 20
+    want, _ = tree_scores(texts, range(40), 0.01, suffix_tree.WORTH)
+    assert {r.id: r.score for r in found} == pytest.approx(want)
 
 
 def test_counting_rules(spark, odd_docs, odd_texts):
