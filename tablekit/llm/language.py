@@ -48,7 +48,8 @@ def fit_languages(docs: DataFrame, per_language: int = 600, entries: int = 300_0
 
     The sample takes the texts with the smallest hashes of their ids.  The ``entries`` most
     frequent words and n-grams of each language make the model, so one with little text
-    keeps its words beside large ones.
+    keeps its words beside large ones.  Those seen once in a language's sample are left out:
+    they are mostly names and slips, and texts held out are told apart as well without them.
     """
     known = docs.where(F.col("lang").isNotNull())
     smallest = Window.partitionBy("lang").orderBy("h", "doc_id")

@@ -173,6 +173,14 @@ def test_small_languages_keep_their_words(spark):
     assert found.count() == docs.count()
 
 
+def test_words_seen_once_are_left_out(spark):
+    docs = spark.createDataFrame([(1, "en", "moss moss fern"), (2, "de", "fern fern moss")], "doc_id long, lang string, text string")
+    model = language.fit_languages(docs)
+    assert len(model.keys[0]) == 2
+    found = {r.doc_id: r.lang_pred for r in language.identify_language(docs.withColumn("text", F.element_at(F.split("text", " "), 1)), model).collect()}
+    assert found == {1: "en", 2: "de"}
+
+
 def test_pieces_equal_the_library(spark, odd_docs, odd_texts):
     import sentencepiece
 
