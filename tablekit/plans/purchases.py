@@ -554,18 +554,21 @@ def archive_purchases(purchases: DataFrame, target: str, formats: Sequence[str]
     """Save clean purchases under ``target`` in each format, and all others in ``quarantine``.
 
     A purchase is clean when its sale time is readable and nothing is missing; it is saved
-    with that time.  Each format gets ``files`` files, by default one for each core of the
-    cluster and four at least.  Returns the new version's folder per format and for the quarantine;
+    with that time.  Each format gets up to ``files`` files, by default one for each shuffle
+    partition and four at least.  Returns the new version's folder per format and for the quarantine;
     a rerun makes new versions and leaves one copy current.
+
+    Purchases are dealt to the files once, when copies are removed, and every format is
+    written from there.
     """
-    files = files or max(4, purchases.sparkSession.sparkContext.defaultParallelism)
-    own = once_per_purchase(purchases).withColumn(SALE_TS, strict_utc_timestamp(F.col("sold_at")))
+    files = files or max(4, int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    own = once_per_purchase(purchases.repartition(files, "purchase_id")).withColumn(SALE_TS, strict_utc_timestamp(F.col("sold_at")))
     with kept(own) as checked:
         clean = F.lit(True)
         for c in checked.columns:
             clean &= F.col(c).isNotNull()
         rows = checked.where(clean).withColumn("sold_at", F.col(SALE_TS)).drop(SALE_TS)
-        saved = {f: write_snapshot(rows, f"{target}/{f}", files, f) for f in formats}
+        saved = {f: write_snapshot(rows, f"{target}/{f}", format=f) for f in formats}
         saved["quarantine"] = write_snapshot(checked.where(~clean).drop(SALE_TS), f"{target}/quarantine")
     return saved
 
@@ -576,7 +579,7 @@ def purchase_archive(spark: SparkSession, folder: str) -> DataFrame:
     saved = archive_purchases(purchases, fresh_path(spark, "purchase-archive"))
     columns = [f"{f.name} {'timestamp' if f.name == 'sold_at' else f.dataType.simpleString()}" for f in purchases.schema]
     back = [
-        read_files(spark, f"{saved[f]}/part-*.{f}", f, ", ".join(columns)).select(F.lit(f).alias("format"), "*") for f in ARCHIVE_FORMATS
+        read_files(spark, f"{saved[f]}/part-*.{f}*", f, ", ".join(columns)).select(F.lit(f).alias("format"), "*") for f in ARCHIVE_FORMATS
     ]
     return reduce(DataFrame.unionByName, back)
 

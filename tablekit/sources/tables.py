@@ -130,6 +130,8 @@ LOSSLESS: dict[str, dict[str, str]] = {
     | {"nullValue": "\x01", "multiLine": "true", "header": "false", "mode": "FAILFAST"},
     "json": _STAMPS | {"ignoreNullFields": "false", "mode": "FAILFAST"},
 }
+#: Text formats take several times the room of Parquet unless compressed.
+_PACKED = {"csv": {"compression": "gzip"}, "json": {"compression": "gzip"}}
 
 
 def write_snapshot(df: DataFrame, table: str, files: int | None = None, format: str = "parquet") -> str:
@@ -139,11 +141,12 @@ def write_snapshot(df: DataFrame, table: str, files: int | None = None, format:
     makes it current, so readers see exactly one copy, and a stop midway leaves
     the previous content current.  Versions are numbered in the order of their
     commits.  ``files`` sets the data file count; by default every task writes its
-    own.  ``format`` names any format that Spark writes.
+    own.  ``format`` names any format that Spark writes; CSV and JSON files are gzipped.
     """
     spark = df.sparkSession
     version = f"{table}/s-{uuid.uuid4().hex}"
-    (df if files is None else df.repartition(files)).write.format(format).options(**LOSSLESS.get(format, {})).save(version)
+    options = LOSSLESS.get(format, {}) | _PACKED.get(format, {})
+    (df if files is None else df.repartition(files)).write.format(format).options(**options).save(version)
     while not _create_marker(spark, table, max(_markers(spark, table), default=0) + 1, version):
         pass  # another writer took that number
     return version

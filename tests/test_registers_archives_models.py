@@ -93,6 +93,21 @@ def test_archive_keeps_odd_text_and_a_rerun_leaves_one_copy(spark):
     assert write_snapshot(table.limit(0), target)
 
 
+def test_archive_deals_rows_to_files_once(spark, monkeypatch):
+    seen = dt.datetime(2024, 3, 1, 10)
+    rows = [(i, "2024-03-01 09:00:00", "s", "p", 1, 1, seen) for i in range(50)]
+    table = spark.createDataFrame(
+        rows, "purchase_id long, sold_at string, store string, product string, amount int, price int, received_at timestamp_ntz"
+    )
+    dealt, deal = [], type(table).repartition
+    monkeypatch.setattr(type(table), "repartition", lambda self, *a: dealt.append(a) or deal(self, *a))
+    saved = purchases.archive_purchases(table, fresh_path(spark, "archive"), files=3)
+    assert len(dealt) == 1
+    for kind in ("csv", "json"):
+        found = spark.read.text(saved[kind])
+        assert found.count() == 50 and all(f.endswith(f".{kind}.gz") for f in found.inputFiles())
+
+
 def test_held_out_scores(spark):
     from tests.test_bank_laws import _newton
 
