@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -131,10 +133,17 @@ def influence(
     to all vertices if it names nobody; the rest is spread over all.  ``edges`` must hold
     distinct (src, dst) rows; loops don't count.
 
-    Rounds go on until every score is within the relative ``error`` of the fixed point.
-    A round shrinks the total distance to it at least by the factor ``follow``, which turns the
-    last change into a bound.  What a widely named vertex receives is summed before the
-    shuffle.  Scores are checkpointed each round to the shared work folder.
+    Spreading scores over all vertices only scales the result.  So each vertex starts with 1,
+    a round passes on what the last one brought, and the sums are scaled in the end.
+
+    Rounds go on until every score is within the relative ``error`` of the fixed point.  What
+    later rounds bring a vertex is at most the last round's largest relative gain each, and at
+    most all that is still passed on, which shrinks by the factor ``follow``.  The number of
+    rounds hardly depends on the number of vertices.
+
+    Vertices are numbered, and links stay in place while scores move.  What a widely named
+    vertex receives is summed before the shuffle.  Scores are checkpointed each round to the
+    shared work folder.
     """
     from pyspark.storagelevel import StorageLevel
 
@@ -147,29 +156,36 @@ def influence(
         .unionByName(e.select(F.col("u").alias("n")))
         .distinct()
         .join(degrees, F.col("n") == F.col("u"), "left")
-        .select("n", "named")
+        .select("n", "named", F.monotonically_increasing_id().alias("id"))
         .checkpoint()
     )
-    total = people.count()
-    if not total:
+    if people.isEmpty():
         return people.select(F.col("n").alias("name"), F.lit(0.0).alias("score"))
-    links = e.repartition("u").persist(StorageLevel.MEMORY_AND_DISK)
-    scores = people.withColumn("score", F.lit(1.0 / total))
-    loose = scores.where(F.col("named").isNull()).count() / total
-    change = 1.0
-    while change * follow / (1 - follow) > error * (1 - follow) / total:
-        passed = scores.where("named > 0").select(F.col("n").alias("u"), (F.col("score") / F.col("named")).alias("part"))
-        received = links.join(passed, "u").groupBy("v").agg(F.sum("part").alias("received"))
-        base = (1 - follow) / total + follow * loose / total
-        new = F.lit(base) + follow * F.coalesce("received", F.lit(0.0))
-        moved = scores.join(received, F.col("n") == F.col("v"), "left").select("n", "named", new.alias("score"), F.col("score").alias("old"))
-        moved = moved.checkpoint()
-        change, loose = moved.agg(
-            F.sum(F.abs(F.col("score") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("named").isNull(), F.col("score"))), F.lit(0.0))
-        ).first()
-        scores = moved.drop("old")
+    links = (
+        e.join(people.select(F.col("n").alias("u"), F.col("id").alias("source"), (F.lit(follow) / F.col("named")).alias("share")), "u")
+        .join(people.select(F.col("n").alias("v"), F.col("id").alias("target")), "v")
+        .select("source", "target", "share")
+        .repartition("source")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    scores = people.select("id", F.lit(1.0).alias("gain"), F.lit(1.0).alias("score"))
+    while True:
+        passed = scores.where("gain > 0").select(F.col("id").alias("source"), "gain").hint("shuffle_hash")
+        received = links.join(passed, "source").select(
+            F.col("target").alias("id"), (F.col("share") * F.col("gain")).alias("gain"), F.lit(0.0).alias("score")
+        )
+        scores = (
+            received.unionByName(scores.select("id", F.lit(0.0).alias("gain"), "score"))
+            .groupBy("id")
+            .agg(F.sum("gain").alias("gain"), (F.sum("score") + F.sum("gain")).alias("score"))
+            .checkpoint()
+        )
+        most, moving, total = scores.agg(F.max(F.col("gain") / F.col("score")), F.sum("gain"), F.sum("score")).first()
+        # after so many rounds, all that is passed on is less than the largest gain
+        if not moving or most * (max(0, math.log(moving / most, 1 / follow)) + 1 / (1 - follow)) <= error:
+            break
     links.unpersist()
-    return scores.select(F.col("n").alias("name"), "score")
+    return people.join(scores, "id").select(F.col("n").alias("name"), (F.col("score") / total).alias("score"))
 
 
 def suggestions(edges: DataFrame, k: int = 5, src: str = "name", dst: str = "friend") -> DataFrame:

@@ -83,6 +83,18 @@ def test_influence_in_a_slow_circle(spark):
     assert influence(lone.limit(0), table.limit(0)).count() == 0
 
 
+def test_influence_takes_few_rounds(spark, monkeypatch):
+    # All name one vertex, which names nobody: nothing is left to pass on after two rounds.
+    names = [f"n{i}" for i in range(300)]
+    edges = [(n, "hub") for n in names]
+    table = spark.createDataFrame(edges, "name string, friend string")
+    saved, save = [], type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda self, *a: saved.append(1) or save(self, *a))
+    got = {r.name: r.score for r in influence(table.select("name"), table).collect()}
+    assert got == pytest.approx(exact_influence([*names, "hub"], edges), rel=1e-6, abs=0)
+    assert len(saved) <= 3
+
+
 def words(text):
     return "".join(c if unicodedata.category(c)[0] in "LMN" else " " for c in text).lower().split()
 
