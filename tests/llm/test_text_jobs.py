@@ -1,6 +1,7 @@
 """Scoring, judging and tokenizing of small tables against plain Python and the libraries."""
 
 import math
+import pickle
 import re
 from collections import Counter
 
@@ -110,6 +111,20 @@ def test_tree_equals_a_plain_one(spark, monkeypatch, share):
         assert r.score == pytest.approx(want[r.id])
 
 
+def test_every_part_of_a_tree_is_sent_once(spark, monkeypatch):
+    texts = [(i, " ".join(f"w{(i * j) % 5} then{j % 7} after{j % 7}" for j in range(40))) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sizes, context = [], type(spark.sparkContext)
+    send = context.broadcast
+    monkeypatch.setattr(context, "broadcast", lambda self, value: sizes.append(len(pickle.dumps(value))) or send(self, value))
+    grown = []
+    grow = suffix_tree.grow_tree
+    monkeypatch.setattr(suffix_tree, "grow_tree", lambda *given: grown.append(grow(*given)) or grown[0])
+    assert suffix_tree.score_texts(docs, F.lit(True)).count() == len(texts)
+    assert len(grown[0].levels) > 2
+    assert sum(sizes) < 1.5 * len(pickle.dumps(tuple(grown[0])))
+
+
 def test_next_words_with_similar_hashes(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
     found = split([f"w{i}".encode() for i in range(200_000)])
