@@ -51,17 +51,16 @@ def test_tree_beats_frequencies_on_held_out_texts(spark, sf001):
     assert found[0] > found[1]
 
 
-def tree_scores(texts, train, share, worth):
+def tree_scores(texts, train, worth):
     """Log10 probabilities of texts by a suffix tree written down plainly, and its longest context."""
     tokens = {i: (*t.split(), None) for i, t in texts}
     total = sum(len(tokens[i]) for i in train)
     seen = Counter(t[a:b] for t in (tokens[i] for i in train) for b in range(1, len(t) + 1) for a in range(b))
-    common = {s for s, n in seen.items() if n >= total * share}
     once = sum(len(s) == 1 and n == 1 for s, n in seen.items())
     unseen = (once + 1) / (total + 2)
-    least = max(worth * math.log2(total), total * share)
+    least = worth * math.log2(total)
     after = {}
-    for s in common:
+    for s in seen:
         after.setdefault(s[:-1], []).append(s[-1])
     kept = {}
 
@@ -72,12 +71,12 @@ def tree_scores(texts, train, share, worth):
         shorter = chance(context[1:], word)
         if context not in kept:
             return shorter
-        own = max(0, seen[(*context, word)] - 0.75) / seen[context] if (*context, word) in common else 0
+        own = max(0, seen[(*context, word)] - 0.75) / seen[context]
         return own + kept[context] * shorter
 
     for length in range(1, max(map(len, tokens.values()))):
         before = len(kept)
-        for c in [c for c in common if len(c) == length and c in after]:
+        for c in [c for c in seen if len(c) == length and c in after]:
             left = 1 - sum(seen[(*c, w)] - 0.75 for w in after[c]) / seen[c]
             old = {w: chance(c[1:], w) for w in after[c]}
             new = {w: (seen[(*c, w)] - 0.75) / seen[c] + left * old[w] for w in old}
@@ -104,13 +103,24 @@ def test_tree_equals_a_plain_one(spark, monkeypatch, share):
         for j in range(3, len(own)):
             own[j] = own[j] if rng.random() < 0.2 else (own[j - 1] + own[j - 2] * own[j - 3]) % 6
         texts.append((i, " ".join(f"w{x}" if x or i % 7 else f"rare{i}" for x in own)))
-    want, depth = tree_scores(texts, range(70), share, 0.3)
-    assert depth > (2 if share < 0.01 else 0)
+    want, depth = tree_scores(texts, range(70), 0.3)
+    assert depth > 2
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(5)
     for r in suffix_tree.score_texts(docs, F.col("doc_id") < 70).collect():
         assert r.score == pytest.approx(want[r.id])
 
 
+def test_rare_sequences_count_in_full(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.05)
+    monkeypatch.setattr(suffix_tree, "_MANY", 1)
+    texts = [(i, f"one{i % 9} two{i % 9} {'three' if i % 2 else 'four'}{i % 9} five") for i in range(90)]
+    want, depth = tree_scores(texts, range(80), suffix_tree.WORTH)
+    assert depth > 0
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = suffix_tree.score_texts(docs, F.col("doc_id") < 80).collect()
+    assert {r.id: r.score for r in found} == pytest.approx(want)
+
+
 def test_every_part_of_a_tree_is_sent_once(spark, monkeypatch):
     texts = [(i, " ".join(f"w{(i * j) % 5} then{j % 7} after{j % 7}" for j in range(40))) for i in range(60)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
@@ -135,7 +145,7 @@ def test_next_words_with_similar_hashes(spark, monkeypatch):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = suffix_tree.score_texts(docs, F.lit(True)).collect()
     assert sum(r.score > r.base_score for r in found) >= 20
-    want, _ = tree_scores(texts, range(40), 0.01, suffix_tree.WORTH)
+    want, _ = tree_scores(texts, range(40), suffix_tree.WORTH)
     assert {r.id: r.score for r in found} == pytest.approx(want)
 
 
