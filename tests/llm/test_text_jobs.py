@@ -4,6 +4,7 @@ import math
 import pickle
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -135,6 +136,16 @@ def test_every_part_of_a_tree_is_sent_once(spark, monkeypatch):
     assert sum(sizes) < 1.5 * len(pickle.dumps(tuple(grown[0])))
 
 
+def test_stored_tables_are_smaller_than_the_texts(spark):
+    rng = np.random.default_rng(8)
+    texts = [(i, " ".join(f"word{x}" for x in rng.zipf(1.3, 2000) % 50_000)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    root = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    before = set(root.rglob("*"))
+    assert suffix_tree.score_texts(docs, F.lit(True)).count() == len(texts)
+    assert sum(path.stat().st_size for path in set(root.rglob("*")) - before) < sum(len(text) for _, text in texts)
+
+
 def test_next_words_with_similar_hashes(spark, monkeypatch):
     monkeypatch.setattr(suffix_tree, "COMMON_SHARE", 0.01)
     found = split([f"w{i}".encode() for i in range(200_000)])
